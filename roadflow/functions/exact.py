@@ -39,5 +39,9 @@ def exact_mean(c: Column | str) -> Column:
 
 
 def mean_from_parts(total: Column, count: Column) -> Column:
-    """Exact mean from a decimal sum and a count kept separately (e.g. in state)."""
-    return F.try_divide(total, count).cast("double")
+    """Exact mean from a decimal sum and a count kept separately (e.g. in state).
+
+    The total is narrowed to ``DECIMAL(28, 9)`` first (sums of sums widen to 38
+    digits, which would leave the quotient only nine decimals).
+    """
+    return F.try_divide(total.try_cast("decimal(28,9)"), count).cast("double")
