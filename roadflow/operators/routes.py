@@ -12,10 +12,11 @@ from those pairs, whose number is bounded by the link vocabulary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.exact import exact_value
+from roadflow.functions.timetext import is_exact_time, wall_clock_seconds
 from roadflow.operators.extremes import rows_at_extreme
 
 
@@ -69,3 +70,29 @@ def longest_routes(positions: DataFrame) -> DataFrame:
     return winners.join(routes, winners["name"].eqNullSafe(routes["name"]), "left").select(
         winners["distance"], winners["name"], F.coalesce(routes["route"], F.lit("")).alias("route")
     )
+
+
+def vehicle_sessions(positions: DataFrame, gap_seconds: int) -> DataFrame:
+    """Split each vehicle's messages into sessions separated by more than ``gap_seconds`` of silence.
+
+    Messages are first reduced to one row per (name, instant), so the ordered
+    window per vehicle sees its distinct instants, not its raw rows; links are
+    counted per session from the distinct (name, instant, link) triples.
+    """
+    rows = positions.where(F.col("name").isNotNull() & is_exact_time("time"))
+    per_instant = rows.groupBy("name", "time").agg(F.count(F.lit(1)).alias("n"))
+    by_time = Window.partitionBy("name").orderBy("time")
+    secs = wall_clock_seconds("time")
+    flagged = per_instant.withColumn("_s", secs).withColumn(
+        "_new", F.coalesce((F.col("_s") - F.lag("_s").over(by_time)) > F.lit(gap_seconds), F.lit(True)).cast("int")
+    ).withColumn("session", F.sum("_new").over(by_time))
+    triples = rows.where(F.col("link").isNotNull()).select("name", "time", "link").distinct()
+    links = triples.join(flagged.select("name", "time", "session"), ["name", "time"]).groupBy("name", "session").agg(
+        F.countDistinct("link").alias("links")
+    )
+    sessions = flagged.groupBy("name", "session").agg(
+        F.min("time").alias("session_start"), F.max("time").alias("session_end"), F.sum("n").cast("long").alias("messages")
+    )
+    return sessions.join(links, ["name", "session"], "left").select(
+        "name", "session_start", "session_end", "messages", F.coalesce(F.col("links"), F.lit(0).cast("long")).alias("links")
+    )

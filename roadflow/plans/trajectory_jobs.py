@@ -7,10 +7,16 @@ tables; the test suite runs both and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadflow.functions.codec import decoded_columns
 from roadflow.operators import events, links, trajectories
+from roadflow.operators.events import decode_text_events
 from roadflow.plans.common import DEFAULT_SIMULATION_START
+from roadflow.schemas import POSITION_FIELDS, TRAJECTORY_COLUMNS, TRAJECTORY_SCHEMA
+from roadflow.session import fresh_run_folder
 from roadflow.sources.tables import read_table
+from roadflow.sources.topic import write_topic
 
 START = DEFAULT_SIMULATION_START
 
@@ -259,3 +265,62 @@ SELECT COALESCE(d.origin, s.origin) AS origin, COALESCE(d.destination, s.destina
   COALESCE(demanded, 0.0) AS demanded, COALESCE(started, 0) AS started,
   CASE WHEN COALESCE(demanded, 0.0) <> 0 THEN COALESCE(started, 0) / demanded END AS ratio
 FROM d FULL OUTER JOIN s ON d.origin = s.origin AND d.destination = s.destination"""
+
+
+def export_trajectory_csv(trajectory: DataFrame, target: str) -> None:
+    """Write an export as CSV part files with a header line and no index column.
+
+    Nulls are written as empty fields and empty strings as ``""``, so reading
+    back with ``read_trajectory_csv`` tells them apart.
+    """
+    trajectory.select(*TRAJECTORY_COLUMNS).write.mode("overwrite").option("header", True).csv(target)
+
+
+def read_trajectory_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a trajectory CSV folder with the declared schema (no inference)."""
+    return spark.read.schema(TRAJECTORY_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(path)
+
+
+def trajectory_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the trajectory as CSV with a header and read it back with its schema."""
+    target = fresh_run_folder(spark, "trajectory-csv") + "/trajectory"
+    export_trajectory_csv(_trajectory(spark, folder), target)
+    return read_trajectory_csv(spark, target)
+
+
+TRAJECTORY_CSV_ROUNDTRIP_SQL = "SELECT * FROM trajectory"
+
+
+def message_roundtrip_check(spark: SparkSession, folder: str, start: str = START) -> DataFrame:
+    """Encode the export's position events, decode them again, and count rows that differ."""
+    positions = events.position_events(_trajectory(spark, folder), start)
+    back = decode_text_events(events.encode_events(positions))
+    mismatched = positions.exceptAll(back).union(back.exceptAll(positions))
+    return positions.agg(F.count(F.lit(1)).alias("events")).select(
+        "events", mismatched.agg(F.count(F.lit(1))).scalar().alias("mismatched")
+    )
+
+
+MESSAGE_ROUNDTRIP_CHECK_SQL = (
+    "SELECT COUNT(*) AS events, 0 AS mismatched FROM trajectory WHERE link IS DISTINCT FROM 'waiting_at_origin_node'"
+)
+
+
+def publish(spark: SparkSession, trajectory: DataFrame, start: str, step: int, servers: str | None = None,
+            topic: str = "vehicle_positions", path: str | None = None) -> DataFrame:
+    """Publish the producer's messages for an export: one keyless message per published row.
+
+    Returns the published rows (the eight fields and the payload text).
+    """
+    published = events.publish_positions(trajectory, start, step)
+    write_topic(events.as_topic_records(published, topic), servers=servers, topic=topic, path=path)
+    return published
+
+
+def publish_positions(spark: SparkSession, folder: str, start: str = START, step: int = 5) -> DataFrame:
+    """Publish the export to a topic folder and return the messages read back from it."""
+    target = fresh_run_folder(spark, "publish") + "/topic"
+    publish(spark, _trajectory(spark, folder), start, step, path=target)
+    landed = spark.read.parquet(target)
+    text = F.col("value").cast("string")
+    return landed.select(*decoded_columns(text, is_text=True), text.alias("value"))
