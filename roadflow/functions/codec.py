@@ -12,7 +12,7 @@ module does), so that decoding returns the values bit for bit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.schemas import DOUBLE_FIELDS, POSITION_FIELDS, POSITION_SCHEMA
@@ -51,11 +51,31 @@ def decode_payload(value: Column, is_text: bool = False) -> Column:
 
 
 def decoded_columns(value: Column, is_text: bool = False) -> list[Column]:
-    """The eight decoded fields as top-level columns."""
+    """The eight decoded fields as top-level columns (for light use; see ``decode_frame``)."""
     s = decode_payload(value, is_text)
     return [s.getField(n).alias(n) for n in POSITION_FIELDS]
 
 
+def decode_frame(df: DataFrame, value: str = "value", keep: tuple[str, ...] = (), is_text: bool = False) -> DataFrame:
+    """``keep`` columns plus the eight decoded fields, parsing each payload exactly once.
+
+    The text and the parsed struct are separate projections, so the field
+    expressions refer to them instead of repeating the parse per field.
+    """
+    text = F.col(value) if is_text else payload_text(F.col(value))
+    staged = df.select(*keep, text.alias("_payload")).select(
+        *keep, "_payload", F.from_json(F.col("_payload"), POSITION_SCHEMA).alias("_parsed")
+    )
+    fields = []
+    for name in POSITION_FIELDS:
+        c = F.col("_parsed").getField(name)
+        if name in DOUBLE_FIELDS:
+            quoted = F.col("_payload").rlike("[\"']" + name + "[\"']\\s*:\\s*[\"']")
+            c = F.when(_non_finite(c) & quoted, F.lit(None).cast("double")).otherwise(c)
+        fields.append(c.alias(name))
+    return staged.select(*keep, *fields)
+
+
 # Spark's JSON writer quotes non-finite doubles ("NaN"); a quoted value would
 # decode as text, so the members of the three double fields are unquoted.
 _QUOTED_NON_FINITE = '"(' + "|".join(DOUBLE_FIELDS) + ')":"(NaN|Infinity|-Infinity)"'

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.codec import decode_payload, encode_position
+from roadflow.functions.codec import decode_frame, encode_position
 from roadflow.schemas import POSITION_FIELDS, TICK_SECONDS, TRIP_END, WAITING
 from roadflow.functions.timetext import stamp
 
@@ -20,14 +20,12 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "of
 
     Malformed, empty and null payloads give all-null fields; nothing is dropped.
     """
-    decoded = decode_payload(F.col("value"))
-    return messages.select(*keep, *[decoded.getField(n).alias(n) for n in POSITION_FIELDS])
+    return decode_frame(messages, "value", keep)
 
 
 def decode_text_events(lines: DataFrame, column: str = "value") -> DataFrame:
     """Decode payload text (one JSON document per row), e.g. lines read from files."""
-    decoded = decode_payload(F.col(column), is_text=True)
-    return lines.select(*[decoded.getField(n).alias(n) for n in POSITION_FIELDS])
+    return decode_frame(lines, column, is_text=True)
 
 
 def on_road(positions: DataFrame) -> DataFrame:
