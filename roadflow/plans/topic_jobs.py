@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators import links, messages
+from roadflow.operators import links, messages, models
 from roadflow.operators.events import on_road
 from roadflow.plans.common import decoded_log, log_link_stats, with_decoded
 from roadflow.sources.tables import read_table
@@ -226,3 +226,15 @@ LINK_CONGESTION_INDEX_SQL = with_decoded(
     FROM s JOIN road_links USING (link)""",
     stats=True,
 )
+
+
+def link_speed_forecast(spark: SparkSession, folder: str, split_at: str = "2026-03-02 08:30:00") -> DataFrame:
+    """Forecast every link's next five-minute mean speed from its recent history (from ``split_at`` on)."""
+    windows = links.link_window_stats(_on_road_named(spark, folder))
+    return models.link_speed_forecast(windows.select("link", "window_start", "mean_speed"), split_at)
+
+
+def link_profile_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Group links whose hourly speed profiles look alike."""
+    hourly = links.link_hourly_profile(on_road(decoded_log(spark, folder, keep=())))
+    return models.link_profile_clusters(hourly.select("link", "hour", "mean_speed"), k)

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.codec import decoded_columns
-from roadflow.operators import events, links, trajectories
+from roadflow.operators import events, links, models, trajectories
 from roadflow.operators.events import decode_text_events
 from roadflow.plans.common import DEFAULT_SIMULATION_START
 from roadflow.schemas import POSITION_FIELDS, TRAJECTORY_COLUMNS, TRAJECTORY_SCHEMA
 from roadflow.session import fresh_run_folder
 from roadflow.sources.tables import read_table
 from roadflow.sources.topic import write_topic
+from roadflow.streaming import replay as replay_stream
 
 START = DEFAULT_SIMULATION_START
 
@@ -324,3 +325,25 @@ def publish_positions(spark: SparkSession, folder: str, start: str = START, step
     landed = spark.read.parquet(target)
     text = F.col("value").cast("string")
     return landed.select(*decoded_columns(text, is_text=True), text.alias("value"))
+
+
+def replay_positions_stream(spark: SparkSession, folder: str, start: str = START, step: int = 5,
+                            pace: str = "0 seconds") -> DataFrame:
+    """Replay the export as a stream, one tick per trigger at ``pace``; return the messages emitted."""
+    root = fresh_run_folder(spark, "replay")
+    ticks = replay_stream.stage_ticks(_trajectory(spark, folder), start, f"{root}/staging", step)
+    replay_stream.replay(spark, f"{root}/staging", ticks, f"{root}/topic", f"{root}/checkpoint", pace=pace)
+    return replay_stream.read_replayed(spark, f"{root}/topic")
+
+
+REPLAY_POSITIONS_STREAM_SQL = _POSITIONS_SQL.replace(
+    "WHERE link IS DISTINCT FROM 'waiting_at_origin_node'",
+    "WHERE link IS DISTINCT FROM 'waiting_at_origin_node' AND t >= 0 AND t < (SELECT MAX(t) FROM trajectory) AND t % 5 = 0",
+)
+
+
+def travel_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict test platoons' travel times (names divisible by 5) from origin, destination and departure."""
+    travel = trajectories.vehicle_travel_times(_trajectory(spark, folder))
+    is_test = F.pmod(F.col("name").try_cast("long"), F.lit(5)) == 0
+    return models.travel_time_model(travel, F.coalesce(is_test, F.lit(False)))
