@@ -336,12 +336,6 @@ def replay_positions_stream(spark: SparkSession, folder: str, start: str = START
     return replay_stream.read_replayed(spark, f"{root}/topic")
 
 
-REPLAY_POSITIONS_STREAM_SQL = _POSITIONS_SQL.replace(
-    "WHERE link IS DISTINCT FROM 'waiting_at_origin_node'",
-    "WHERE link IS DISTINCT FROM 'waiting_at_origin_node' AND t >= 0 AND t < (SELECT MAX(t) FROM trajectory) AND t % 5 = 0",
-)
-
-
 def travel_time_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predict test platoons' travel times (names divisible by 5) from origin, destination and departure."""
     travel = trajectories.vehicle_travel_times(_trajectory(spark, folder))
