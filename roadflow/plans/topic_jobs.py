@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadflow.operators import links, messages, models
 from roadflow.operators.events import on_road
-from roadflow.plans.common import decoded_log, log_link_stats, with_decoded
+from roadflow.plans.common import DEFAULT_END_TIME, DEFAULT_START_TIME, decoded_log, log_link_stats, with_decoded
 from roadflow.sources.tables import read_table
 
 
@@ -211,8 +211,8 @@ HEAVY_HITTER_LINKS_SQL = with_decoded(
 )
 
 
-def link_congestion_index(spark: SparkSession, folder: str, start_time: str = "2026-03-02 07:00:00",
-                          end_time: str = "2026-03-02 08:59:59") -> DataFrame:
+def link_congestion_index(spark: SparkSession, folder: str, start_time: str = DEFAULT_START_TIME,
+                          end_time: str = DEFAULT_END_TIME) -> DataFrame:
     """How far below free-flow speed each network link runs over a time range."""
     return links.link_congestion_index(
         log_link_stats(spark, folder), read_table(spark, folder, "road_links"), start_time, end_time
