@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from roadflow.llm.repeated_chunks import remove_repeated_chunks
+from roadflow.llm.repeated_lines import remove_repeated_lines
 from roadflow.llm.repeated_spans import remove_repeated_spans
 from roadflow.llm.tables import source_table
 
@@ -16,3 +18,13 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", (F.octet_length("kept") + lengths).cast("long").alias("n_bytes"), lengths.alias("n_removed"),
         (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the line runs deleted that an earlier document, or its own earlier part, holds already."""
+    return remove_repeated_lines(source_table(spark, folder, "documents")).select("doc_id", "text")
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that have an earlier copy, and how many bytes that took away."""
+    return remove_repeated_chunks(source_table(spark, folder, "documents")).select("doc_id", "text", "removed_bytes")

@@ -84,8 +84,8 @@ class Substrings:
         return mix((self.sums[ends] - self.sums[starts]) * self.scale[starts])
 
 
-_WHITE = np.zeros(256, bool)
-_WHITE[[0x20, *range(0x09, 0x0E)]] = True
+WHITE = np.zeros(256, bool)
+WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -104,7 +104,7 @@ def words(part: Slice) -> Words:
     """Words ``[^\\x20\\x09-\\x0D]+`` with A-Z in lower case; none spans two rows."""
     data = _LOWER[part.data]
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_WHITE[data]
+    inside[:-1] = ~WHITE[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside[:-1]
     cuts = part.bounds[1:-1]
