@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from roadflow.llm.near_duplicates import near_duplicate_groups
 from roadflow.llm.repeated_chunks import remove_repeated_chunks
 from roadflow.llm.repeated_lines import remove_repeated_lines
 from roadflow.llm.repeated_spans import remove_repeated_spans
@@ -28,3 +29,8 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that have an earlier copy, and how many bytes that took away."""
     return remove_repeated_chunks(source_table(spark, folder, "documents")).select("doc_id", "text", "removed_bytes")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document's shingle set and the smallest document it is linked to as a near copy."""
+    return near_duplicate_groups(source_table(spark, folder, "documents"))
