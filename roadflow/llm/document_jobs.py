@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from roadflow.llm.bpe import decoded, encode_texts, read_definition
+from roadflow.llm.language_id import identify_languages, learn_languages
 from roadflow.llm.near_duplicates import near_duplicate_groups
 from roadflow.llm.repeated_chunks import remove_repeated_chunks
 from roadflow.llm.repeated_lines import remove_repeated_lines
@@ -34,3 +38,27 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document's shingle set and the smallest document it is linked to as a near copy."""
     return near_duplicate_groups(source_table(spark, folder, "documents"))
+
+
+def held_out(id_column: str = "doc_id"):
+    """True for the quarter of documents that language models never learn from."""
+    return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit(""))) % 4 == 2
+
+
+def language_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language as predicted from its text, by trees learnt on three quarters of the documents."""
+    documents = source_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    trees = learn_languages(documents.where(~held_out()).select("text", "lang"))
+    return identify_languages(documents.select("doc_id", "text"), trees).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Number of tokens of every document, and digests of its token ids and of the text decoded from them."""
+    # The vocabulary's path may be given; it is word_bpe_49k.json in TOKENIZER_DIR otherwise.
+    definition = read_definition(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokens = encode_texts(source_table(spark, folder, "documents"), definition)
+    return tokens.select("doc_id", "ids", decoded(F.col("ids"), definition).alias("decoded")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
