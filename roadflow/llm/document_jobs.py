@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from roadflow.llm.benchmark_leaks import find_benchmark_leaks
 from roadflow.llm.bpe import decoded, encode_texts, read_definition
 from roadflow.llm.language_id import identify_languages, learn_languages
 from roadflow.llm.near_duplicates import near_duplicate_groups
@@ -62,3 +63,8 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = N
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains, and how closely they agree."""
+    return find_benchmark_leaks(source_table(spark, folder, "documents"), source_table(spark, folder, "benchmark"))
