@@ -117,7 +117,8 @@ def learn_languages(labelled: DataFrame, sample_texts: int = 300) -> ContextTree
         "place", F.expr("row_number() over (partition by lang order by key)")).where(f"place <= {sample_texts}")
     # At most sample_texts rows for each language, so this side may be broadcast.
     sample = labelled.join(F.broadcast(ranked.select("lang", "key")), ["lang", "key"], "left_semi").dropDuplicates(["lang", "key"])
-    found = (sample.select("lang", "text").mapInArrow(_count, "lang string, code bigint, times bigint")
+    # The sample is small whatever the input is, so few tasks count it, each for many texts at once.
+    found = (sample.select("lang", "text").coalesce(4).mapInArrow(_count, "lang string, code bigint, times bigint")
              .groupBy("lang", "code").agg(F.sum("times").alias("times")).toArrow())
     langs = found.column("lang").to_numpy()
     if not len(langs):
