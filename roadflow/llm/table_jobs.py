@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadflow.llm.conversations import render_conversations
+from roadflow.llm.main_text import extract_main_text
 from roadflow.llm.nearest_vectors import nearest_vectors
 from roadflow.llm.tables import source_table
 
@@ -17,3 +18,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged conversation that no longer one continues, as one training text."""
     return render_conversations(source_table(spark, folder, "conversations"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of every web page's article, and its length in characters."""
+    found = extract_main_text(source_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
