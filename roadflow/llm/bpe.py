@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -53,6 +54,11 @@ class Vocabulary(dict):
         for token, number in ids.items():
             marked = token.removesuffix(suffix) + END if token.endswith(suffix) and token != suffix else token
             self.automaton.add_word(marked, (number, len(marked)))
+        marked_ids = {text: number for text, (number, _) in self.automaton.items()}
+        self.lengths = {number: len(text) for text, number in marked_ids.items()}
+        # For each token the longest other one that it begins with.
+        self.shorter = {number: next((marked_ids[text[:end]] for end in range(len(text) - 1, 0, -1) if text[:end] in marked_ids), None)
+                        for text, number in marked_ids.items()}
         self.automaton.make_automaton()
         self.byte_of = dict(enumerate(byte_characters()))
         self.words = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
@@ -82,30 +88,35 @@ class Vocabulary(dict):
                 right_until, right = right_made, self.halves[right][0]
 
     def encode_word(self, word: str) -> list[int]:
-        text = "".join(map(self.byte_of.__getitem__, word.encode())) + END
-        starting = [[] for _ in text]
+        plain = word.isascii() and word.isprintable()
+        text = (word if plain else "".join(map(self.byte_of.__getitem__, word.encode()))) + END
+        longest: list = [None] * len(text)
         for last, (number, length) in self.automaton.iter(text):
-            starting[last + 1 - length].append((number, last + 1))
-        # Matches come by their ends, so the longest of each start is at its list's end.
+            longest[last + 1 - length] = number  # matches come by their ends, so a longer one replaces a shorter one
         chosen, at, dead = [], 0, set()
+        number = longest[0]
         while at < len(text):
-            while starting[at]:
-                number, end = starting[at].pop()
-                if end not in dead and (not chosen or self.compatible(chosen[-1][0], number)):
-                    chosen.append((number, at))
-                    at = end
-                    break
-            else:
+            if number is None:
                 dead.add(at)
                 if not chosen:
                     raise ValueError(f"the vocabulary can't spell {word!r}")
-                at = chosen.pop()[1]
-        return [number for number, _ in chosen]
+                number = chosen.pop()
+                at -= self.lengths[number]
+                number = self.shorter[number]
+                continue
+            end = at + self.lengths[number]
+            if end not in dead and (not chosen or self.compatible(chosen[-1], number)):
+                chosen.append(number)
+                at = end
+                number = longest[at] if at < len(text) else None
+            else:
+                number = self.shorter[number]
+        return chosen
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        found = self[word] = np.array(self.encode_word(word), np.int32).tobytes()
+        found = self[word] = array("i", self.encode_word(word)).tobytes()
         return found
 
     def split(self, text: str) -> list[str]:
@@ -160,15 +171,25 @@ def read_definition(spark: SparkSession, path: str) -> str:
         return file.read()
 
 
+def _id_lists(texts: pa.Array, definition: str) -> pa.ListArray:
+    vocabulary = _vocabulary(definition)
+    ids = [vocabulary.encode(t.as_py() or "") for t in texts]
+    offsets = np.append(0, np.cumsum([len(x) // 4 for x in ids])).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def _texts_of(ids: pa.ListArray, definition: str) -> pa.Array:
+    table = _token_texts(definition)
+    flat, edges = ids.flatten().to_numpy(), np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
+    return pa.array([table.decode(flat[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary()).cast(pa.string())
+
+
 def encoded(text: Column, definition: str) -> Column:
     """Token ids (array of int) of a text column; a null text counts as an empty one."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(definition)
-        ids = [vocabulary.encode(t.as_py() or "") for t in texts]
-        offsets = np.append(0, np.cumsum([len(x) // 4 for x in ids])).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        return _id_lists(texts, definition)
 
     return encode(text)
 
@@ -178,14 +199,22 @@ def decoded(ids: Column, definition: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        table = _token_texts(definition)
-        flat, edges = column.flatten().to_numpy(), np.append(0, np.cumsum(column.value_lengths().fill_null(0).to_numpy()))
-        texts = [table.decode(flat[a:b]) for a, b in zip(edges[:-1], edges[1:])]
-        return pa.array(texts, pa.binary()).cast(pa.string())
+        return _texts_of(column, definition)
 
     return decode(ids)
 
 
+def round_trip(text: Column, definition: str) -> Column:
+    """A struct of a text's token ids (``ids``) and the text decoded from them (``decoded``), encoded once for both."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _id_lists(texts, definition)
+        return pa.StructArray.from_arrays([ids, _texts_of(ids, definition)], ["ids", "decoded"])
+
+    return both(text)
+
+
 def encode_texts(documents: DataFrame, definition: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id column and ``ids``, the tokens of each whole text; one row per input row, other columns ignored.
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadflow.llm.benchmark_leaks import find_benchmark_leaks
-from roadflow.llm.bpe import decoded, encode_texts, read_definition
+from roadflow.llm.bpe import read_definition, round_trip
 from roadflow.llm.language_id import identify_languages, learn_languages
 from roadflow.llm.near_duplicates import near_duplicate_groups
 from roadflow.llm.repeated_chunks import remove_repeated_chunks
@@ -58,8 +58,8 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = N
     """Number of tokens of every document, and digests of its token ids and of the text decoded from them."""
     # The vocabulary's path may be given; it is word_bpe_49k.json in TOKENIZER_DIR otherwise.
     definition = read_definition(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokens = encode_texts(source_table(spark, folder, "documents"), definition)
-    return tokens.select("doc_id", "ids", decoded(F.col("ids"), definition).alias("decoded")).select(
+    documents = source_table(spark, folder, "documents")
+    return documents.select("doc_id", round_trip(F.col("text"), definition).alias("tokens")).select("doc_id", "tokens.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadflow.llm.bpe import decoded, encode_texts, read_definition
+from roadflow.llm.bpe import decoded, encode_texts, read_definition, round_trip
 
 ODD = [
     "", " ", None, "It's WE'LL  they're 'sup ''s", "a" * 300, "=" * 77 + "--" * 9, "<|endoftext|> x<|startoftext|><|endoftext|", "ΟΔΟΣ ΣΑΣ. İstanbul ǅ ß",
@@ -30,6 +30,8 @@ def test_same_ids_and_texts_as_the_library(spark, path, sf001):
     definition = read_definition(spark, path)
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = encode_texts(df, definition).withColumn("back", decoded(F.col("ids"), definition)).collect()
+    together = df.select("doc_id", round_trip(F.col("text"), definition).alias("x")).select("doc_id", "x.*").collect()
+    assert sorted(rows) == sorted(together)
     for row in rows:
         expected = library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids
         assert row["ids"] == expected, texts[row["doc_id"]]
