@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from roadflow.llm.tables import row_key
+from roadflow.llm.tables import in_small_batches, row_key
 from roadflow.llm.texts import Words, mix, powers, slices, words
 
 RADIUS = 7
@@ -162,7 +162,7 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
     """
     id_type, item_type = (df.schema[c].dataType.simpleString() for df, c in ((documents, id_column), (benchmark, item_column)))
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text")).where("text is not null")
-    source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    source = in_small_batches(documents).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     groups = max(1, -(-items.count() // ITEMS_AT_ONCE))
 
     def search(group: Items):

@@ -22,7 +22,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-REMEMBERED_WORDS = 400_000
+from roadflow.llm.tables import in_small_batches
+
+REMEMBERED_WORDS = 150_000
 END = "\n"  # stands for the end-of-word mark while matching; no word holds a line feed
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 ASCII_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ a-z0-9]+")
@@ -66,7 +68,7 @@ class Vocabulary(dict):
 
     __hash__ = object.__hash__  # it is itself a key of the cache below
 
-    @lru_cache(1 << 18)
+    @lru_cache(1 << 16)
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging the joint text of two tokens ends with just these two.
 
@@ -220,4 +222,4 @@ def encode_texts(documents: DataFrame, definition: str, id_column: str = "doc_id
 
     Null and empty texts have no tokens; null and repeated ids are kept as they are.
     """
-    return documents.select(id_column, encoded(F.col(text_column), definition).alias("ids"))
+    return in_small_batches(documents).select(id_column, encoded(F.col(text_column), definition).alias("ids"))

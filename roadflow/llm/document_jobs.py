@@ -13,7 +13,7 @@ from roadflow.llm.near_duplicates import near_duplicate_groups
 from roadflow.llm.repeated_chunks import remove_repeated_chunks
 from roadflow.llm.repeated_lines import remove_repeated_lines
 from roadflow.llm.repeated_spans import remove_repeated_spans
-from roadflow.llm.tables import source_table
+from roadflow.llm.tables import in_small_batches, source_table
 
 
 def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +58,7 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = N
     """Number of tokens of every document, and digests of its token ids and of the text decoded from them."""
     # The vocabulary's path may be given; it is word_bpe_49k.json in TOKENIZER_DIR otherwise.
     definition = read_definition(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    documents = source_table(spark, folder, "documents")
+    documents = in_small_batches(source_table(spark, folder, "documents"))
     return documents.select("doc_id", round_trip(F.col("text"), definition).alias("tokens")).select("doc_id", "tokens.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

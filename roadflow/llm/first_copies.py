@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from roadflow.llm.tables import in_small_batches
 from roadflow.llm.texts import Slice, mix, slices
 
 
@@ -33,7 +34,7 @@ def with_first_copies(documents: DataFrame, id_column: str, text_column: str,
                 ids = batch.column("id").take(pa.array(part.first + rows[once]))
                 yield pa.RecordBatch.from_arrays([pa.array(values[once].view(np.int64)), ids], ["hash", "id"])
 
-    firsts = (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    firsts = (in_small_batches(documents).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
               .mapInArrow(emit, f"hash bigint, id {id_type}")
               .groupBy("hash").agg(F.min("id").alias("id"))
               .groupBy("id").agg(F.collect_list("hash").alias("firsts")))

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from roadflow.llm.tables import row_key
+from roadflow.llm.tables import in_small_batches, row_key
 from roadflow.llm.texts import Slice, slices
 
 SYMBOLS = 64
@@ -146,7 +146,7 @@ def identify_languages(documents: DataFrame, trees: ContextTrees | None, text_co
         return pa.StructArray.from_arrays([pa.array(np.array(trees.languages, object)[best], pa.string()), pa.array(score)], ["lang", "score"])
 
     told = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
-    guessed = documents.select("*", F.struct(predict(F.col(text_column)).alias("guess"), told.alias("told")).alias("__language"))
+    guessed = in_small_batches(documents).select("*", F.struct(predict(F.col(text_column)).alias("guess"), told.alias("told")).alias("__language"))
     return guessed.withColumns({
         "lang_pred": F.when(F.col("__language.told"), F.col("__language.guess.lang")).otherwise(UNDETERMINED),
         "score": F.when(F.col("__language.told"), F.col("__language.guess.score")).otherwise(0.0)}).drop("__language")

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from roadflow.llm.recurrent import BidirectionalLSTM
+from roadflow.llm.tables import in_small_batches
 from roadflow.llm.texts import slices, words
 
 # Names, in tags, classes and ids, of what surrounds an article, and of what holds one.
@@ -172,4 +173,4 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column:
         return pa.array(texts, pa.string())
 
     others = [c for c in pages.columns if c not in (html_column, "text")]
-    return pages.select(*others, main_text(F.col(html_column)).alias("text"))
+    return in_small_batches(pages).select(*others, main_text(F.col(html_column)).alias("text"))

@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from roadflow.llm.components import connected_components
 from roadflow.llm.prefix_tree import PrefixTree
-from roadflow.llm.tables import kept_table, row_key
+from roadflow.llm.tables import in_small_batches, kept_table, row_key
 from roadflow.llm.texts import Slice, shingles, slices, words
 
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 16 << 20
 BLOCK_SHINGLES = 1 << 20
 
 
@@ -165,7 +165,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     its own component. Repeated rows are equal texts. A null id is the component
     only of texts that link with no other id. An empty table gives an empty result.
     """
-    source = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    source = in_small_batches(documents).select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     source = source.withColumn("owner", row_key("id", "text"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(4, math.ceil(math.log2(max(1, total / RANGE_BYTES))))

@@ -74,7 +74,8 @@ def remove_repeated_chunks(documents: DataFrame, id_column: str = "doc_id", text
             ["text", "removed"])
 
     found = with_first_copies(documents, id_column, text_column, pieces)
-    result = without_copies(F.col(f"document.`{text_column}`"), F.col("firsts"))
+    # Not to be computed again for a filter on the result.
+    result = without_copies.asNondeterministic()(F.col(f"document.`{text_column}`"), F.col("firsts"))
     return found.withColumn("result", result).select(
         *[F.col("result.text" if c == text_column else f"document.`{c}`").alias(c) for c in documents.columns if c != "removed_bytes"],
         F.col("result.removed").alias("removed_bytes"))

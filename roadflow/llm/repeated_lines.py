@@ -102,6 +102,7 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
         return pa.array(kept, pa.binary(), mask=texts.is_null().to_numpy(zero_copy_only=False)).cast(pa.string())
 
     found = with_first_copies(documents, id_column, text_column, pieces)
-    text = kept_lines(F.col(f"document.`{text_column}`"), F.col("firsts"))
+    # Not to be computed again for a filter on the result.
+    text = kept_lines.asNondeterministic()(F.col(f"document.`{text_column}`"), F.col("firsts"))
     return found.withColumn("kept", text).select(
         *[F.col("kept" if c == text_column else f"document.`{c}`").alias(c) for c in documents.columns])

@@ -33,7 +33,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from roadflow.llm.tables import kept_table, row_key
+from roadflow.llm.tables import in_small_batches, kept_table, row_key
 from roadflow.llm.texts import Slice, Substrings, mix, slices
 
 ANCHOR_BYTES = 16
@@ -193,7 +193,7 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
     Strings are told apart by 64-bit hashes.
     """
     id_type = documents.schema[id_column].dataType.simpleString()
-    source = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    source = in_small_batches(documents).select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     state = source.withColumn("owner", row_key("id", "text"))
     row_schema = f"id {id_type}, text string, owner bigint, removed array<bigint>, open array<bigint>"
     finished = []

@@ -51,6 +51,7 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1)
         yield Slice(first, last, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
         first = last
+    pa.default_memory_pool().release_unused()  # workers are kept between tasks, and so is what they hold
 
 
 def mix(values: np.ndarray) -> np.ndarray:
