@@ -44,18 +44,21 @@ def shingle_sets(part: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(size: int, bits: int):
-    """Shingles of each slice by the first ``bits`` bits of their hash, with the number that each text has there."""
+    """Shingles of each slice by the first ``bits`` bits of their hash, with the number that each text has there.
+
+    ``whole`` is the size of a text's whole set in the range of its smallest shingle, and 0 in the others.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners = batch.column("owner").to_numpy()
             for part in slices(batch.column("text")):
                 values, rows = shingle_sets(part, size)
-                smallest = np.append(True, rows[1:] != rows[:-1])[:len(rows)]
+                whole = np.where(np.append(True, rows[1:] != rows[:-1])[:len(rows)], np.bincount(rows, minlength=1)[rows], 0)
                 ranges = (values >> np.uint64(64 - bits)).astype(np.int32)
                 order = np.argsort(ranges, kind="stable")
                 values = (values[order] << np.uint64(bits) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                rows, smallest, ranges = rows[order], smallest[order], ranges[order]
+                rows, whole, ranges = rows[order], whole[order], ranges[order]
                 edges = np.searchsorted(ranges, np.arange((1 << bits) + 1))
                 for number in range(1 << bits):
                     own = slice(edges[number], edges[number + 1])
@@ -66,22 +69,23 @@ def _pack(size: int, bits: int):
                         "range": pa.array([number], pa.int32()),
                         "owners": pa.array([owners[part.first + rows[own][starts]]]),
                         "sizes": pa.array([np.diff(np.append(starts, own.stop - own.start)).astype(np.int32)]),
-                        "whole": pa.array([np.add.reduceat(smallest[own].astype(np.int32), starts).astype(np.int32)]),
+                        "whole": pa.array([np.add.reduceat(whole[own], starts).astype(np.int32)]),
                         "shingles": pa.array([values[own]])})
 
     return pack
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
-    """For each text in one range of hashes: its shingles, and those that another text has too."""
+    """How many of each text's shingles in one range of hashes another text has too; texts with nothing to tell are left out."""
     flat = {name: table.column(name).combine_chunks().flatten().to_numpy() for name in ("owners", "sizes", "whole", "shingles")}
     order = np.argsort(flat["shingles"], kind="stable")
     same = np.diff(flat["shingles"][order]) == 0
     shared = np.zeros(len(order), np.int32)
     shared[order] = np.append(False, same) | np.append(same, False)
     starts = np.cumsum(flat["sizes"]) - flat["sizes"]
-    return pa.table({"owner": flat["owners"], "size": flat["sizes"], "whole": flat["whole"],
-                     "shared": np.add.reduceat(shared, starts).astype(np.int32)})
+    shared = np.add.reduceat(shared, starts).astype(np.int32)
+    told = (shared > 0) | (flat["whole"] > 0)
+    return pa.table({"owner": flat["owners"][told], "whole": flat["whole"][told], "shared": shared[told]})
 
 
 def _sets(size: int):
@@ -99,7 +103,7 @@ def _sets(size: int):
 
 def _look_up(percent: int):
     def look_up(table: pa.Table) -> pa.Table:
-        """Links between the stored sets of one block and the sets looked up in it."""
+        """Links between the stored sets of one block and the sets looked up in it, without those that close a ring."""
         nodes, stored = table.column("node").to_pylist(), table.column("stored").to_pylist()
         column = table.column("shingles").combine_chunks()
         flat, counts = column.flatten().to_numpy(), np.diff(column.offsets.to_numpy())
@@ -108,8 +112,19 @@ def _look_up(percent: int):
         rank[np.argsort(-times, kind="stable")] = np.arange(len(times))
         sets = [np.sort(x).tolist() for x in np.split(rank[code], np.cumsum(counts)[:-1])]
         tree = PrefixTree([(tuple(x), node) for x, node, kept in zip(sets, nodes, stored) if kept])
-        links = [(node, other) for x, node, kept in zip(sets, nodes, stored) if not kept
-                 for other in tree.similar(set(x), percent) if other != node]
+        root: dict[int, int] = {}
+
+        def find(node: int) -> int:
+            while root.setdefault(node, node) != node:
+                root[node] = node = root[root[node]]
+            return node
+
+        links = []
+        for x, node, kept in zip(sets, nodes, stored):
+            for other in () if kept else tree.similar(set(x), percent):
+                if find(node) != find(other):
+                    root[find(node)] = find(other)
+                    links.append((node, other))
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return look_up
@@ -171,13 +186,13 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     bits = max(4, math.ceil(math.log2(max(1, total / RANGE_BYTES))))
     packed = source.select("owner", "text").mapInArrow(
         _pack(size, bits), "range int, owners array<bigint>, sizes array<int>, whole array<int>, shingles array<int>")
-    counted = (packed.groupBy("range").applyInArrow(_count_shared, "owner bigint, size int, whole int, shared int")
-               .groupBy("owner").agg(F.sum("size").alias("size"), F.sum("whole").alias("whole"), F.sum("shared").alias("shared")))
-    # ``whole`` counts the rows that share an owner, since each has its smallest shingle once.
+    counted = (packed.groupBy("range").applyInArrow(_count_shared, "owner bigint, whole int, shared int")
+               .groupBy("owner").agg(F.max("whole").alias("size"), F.sum("whole").alias("whole"), F.sum("shared").alias("shared")))
+    # Repeated rows share an owner, so both sums count each of them.
     rows = kept_table(
         source.select("id", "owner", F.xxhash64("text").alias("node")).join(counted, "owner", "left").select(
-            "id", "owner", "node", F.coalesce(F.expr("size div whole"), F.lit(0)).cast("bigint").alias("n_shingles"),
-            F.coalesce(F.expr(f"100 * shared >= {percent} * size"), F.lit(False)).alias("candidate")), "shingle-counts")
+            "id", "owner", "node", F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("n_shingles"),
+            F.coalesce(F.expr(f"100 * shared >= {percent} * whole"), F.lit(False)).alias("candidate")), "shingle-counts")
     candidates = rows.where("candidate").groupBy("node").agg(F.min("owner").alias("owner"))
     sets = kept_table(source.join(candidates, "owner").select("node", "text").mapInArrow(
         _sets(size), "node bigint, shingles array<bigint>").dropDuplicates(["node"]), "shingle-sets")
