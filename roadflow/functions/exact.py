@@ -4,9 +4,9 @@ A plain ``sum`` of doubles depends on the order rows arrive in, so ties between
 sums or means (which the range queries report) would depend on partitioning.
 Speeds are therefore summed as decimals, exactly, and rounded once to double.
 
-Values are held as ``DECIMAL(18, 9)``: nine decimals and magnitudes below 1e9,
-far beyond any speed. ``try_cast`` turns NaN, infinities and anything out of
-range into null, so only finite speeds take part.
+Values are held as ``DECIMAL(30, 18)``: eighteen decimals and magnitudes below 1e12.
+Finite values beyond that are added as doubles, so none is lost. NaN and infinities
+take no part.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_TYPE = "decimal(18,9)"
+EXACT_TYPE = "decimal(30,18)"
 
 
 def exact_value(c: Column | str) -> Column:
@@ -23,25 +23,33 @@ def exact_value(c: Column | str) -> Column:
     return c.try_cast(EXACT_TYPE)
 
 
+def _too_large(c: Column | str) -> Column:
+    """The finite values that ``exact_value`` can't hold."""
+    c = (F.col(c) if isinstance(c, str) else c).cast("double")
+    return F.when(exact_value(c).isNull() & ~F.isnan(c) & (F.abs(c) < float("inf")), c)
+
+
 def exact_sum(c: Column | str) -> Column:
     """Aggregate: exact sum of the finite values, rounded once; null if none."""
-    return F.sum(exact_value(c)).cast("double")
+    exact, rest = F.sum(exact_value(c)).cast("double"), F.sum(_too_large(c))
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
 
 
 def exact_mean(c: Column | str) -> Column:
     """Aggregate: exact mean of the finite values, rounded once; null if none.
 
-    The decimal quotient keeps 19 decimals, so rounding it to double matches
+    The decimal quotient keeps 18 decimals, so rounding it to double matches
     rounding the exact rational mean.
     """
-    d = exact_value(c)
-    return F.try_divide(F.sum(d), F.count(d)).cast("double")
+    exact, large = exact_value(c), _too_large(c)
+    count = F.count(exact) + F.count(large)
+    return F.when(F.count(large) == 0, F.try_divide(F.sum(exact), F.count(exact)).cast("double")).otherwise(
+        F.try_divide(exact_sum(c), count.cast("double")))
 
 
 def mean_from_parts(total: Column, count: Column) -> Column:
     """Exact mean from a decimal sum and a count kept separately (e.g. in state).
 
-    The total is narrowed to ``DECIMAL(28, 9)`` first (sums of sums widen to 38
-    digits, which would leave the quotient only nine decimals).
+    The total has the type of a sum of exact values, so the quotient keeps 18 decimals.
     """
-    return F.try_divide(total.try_cast("decimal(28,9)"), count).cast("double")
+    return F.try_divide(total.try_cast("decimal(38,18)"), count).cast("double")

@@ -268,18 +268,21 @@ SELECT COALESCE(d.origin, s.origin) AS origin, COALESCE(d.destination, s.destina
 FROM d FULL OUTER JOIN s ON d.origin = s.origin AND d.destination = s.destination"""
 
 
+CSV_FORMAT = {"header": True, "nullValue": "\\N", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def export_trajectory_csv(trajectory: DataFrame, target: str) -> None:
     """Write an export as CSV part files with a header line and no index column.
 
-    Nulls are written as empty fields and empty strings as ``""``, so reading
-    back with ``read_trajectory_csv`` tells them apart.
+    Nulls are written as ``\\N`` and spaces around a text stay, so reading back with
+    ``read_trajectory_csv`` tells null, empty and padded texts apart.
     """
-    trajectory.select(*TRAJECTORY_COLUMNS).write.mode("overwrite").option("header", True).csv(target)
+    trajectory.select(*TRAJECTORY_COLUMNS).write.mode("overwrite").options(**CSV_FORMAT).csv(target)
 
 
 def read_trajectory_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a trajectory CSV folder with the declared schema (no inference)."""
-    return spark.read.schema(TRAJECTORY_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(TRAJECTORY_SCHEMA).options(**CSV_FORMAT, multiLine=True, mode="FAILFAST").csv(path)
 
 
 def trajectory_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

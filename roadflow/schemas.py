@@ -20,7 +20,7 @@ STATUS_CODES = (WAITING, TRIP_END)
 
 # Wall-clock format of message times and range bounds.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # Seconds between recorded simulator ticks that the producer publishes.
 TICK_SECONDS = 5

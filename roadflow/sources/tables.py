@@ -11,23 +11,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it yields fewer splits than that.
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read a table with its declared schema (no inference, no schema merging).
 
-    A Parquet file with a single row group is read by one task, and every
-    operator fused after the scan (JSON decoding above all) would run in that
-    task. Large tables have far more splits than cores and are left as they are.
+    ``partitions`` deals the rows out anew, for tables stored in fewer splits than a job can use.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema (no inference, no schema merging)."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return spread(reader.parquet(table_path(folder, name)))
+    table = reader.parquet(table_path(folder, name))
+    return table.repartition(partitions) if partitions else table
