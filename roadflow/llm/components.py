@@ -28,17 +28,23 @@ def _hang(edges: DataFrame, larger_only: bool) -> DataFrame:
     return hung.where("a != b").distinct()
 
 
+def _unsettled(edges: DataFrame) -> bool:
+    """Whether some node hangs below several others, or below one that hangs itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).unionAll(
+        edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return bool(nodes.where("hangs > 1 or hangs = 1 and holds = 1").agg(F.count("*")).first()[0])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node in the links (a, b).
 
     A link from a node to itself makes no row; nodes without other links are absent.
     """
-    edges, before = links.where("a != b"), None
+    edges = links.where("a != b")
     while True:
         edges = kept_table(_hang(_hang(edges, larger_only=True), larger_only=False), "components")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
+        if not _unsettled(edges):
             break
-        before = now
     roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots)
