@@ -41,7 +41,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A link from a node to itself makes no row; nodes without other links are absent.
     """
-    edges = links.where("a != b")
+    # Written first: links may come from a step whose choice among equally good ones varies when it is run again.
+    edges = kept_table(links.where("a != b"), "links")
     while True:
         edges = kept_table(_hang(_hang(edges, larger_only=True), larger_only=False), "components")
         if not _unsettled(edges):
