@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from roadflow.schemas import DOUBLE_FIELDS, POSITION_FIELDS, POSITION_SCHEMA
 
@@ -28,26 +29,62 @@ def _non_finite(c: Column) -> Column:
     return F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
 
 
-def decode_payload(value: Column, is_text: bool = False) -> Column:
-    """Decode a payload to the eight-field position struct.
+def in_array(text: Column) -> Column:
+    """A payload's text as the first of two array elements, the second one null.
 
-    ``value`` is the binary topic value, or text when ``is_text`` is set.
-    Spark's JSON reader accepts single quotes and the bare ``NaN`` token, turns
-    a bare number in a string field into its text, and nulls a quoted number in
-    a double field. It would also read a quoted ``"NaN"`` or ``"Infinity"`` as a
-    double; a quoted value is text, so those become null here. That check only
-    runs on non-finite results and costs nothing on ordinary rows.
+    Spark's JSON readers stop after the first value, whatever follows. Read this
+    way, text after the payload's object breaks the array or changes its length.
+    """
+    return F.concat(F.lit("["), text, F.lit(",null]"))
+
+
+def only_element(array: Column) -> Column:
+    """The value of a payload read through ``in_array``; null unless it held exactly one."""
+    return F.when(F.size(array) == 2, F.get(array, F.lit(0)))
+
+
+def number_literal(value: Column, text: Column, name: str) -> Column:
+    """A member's text, where it is a bare number as the payload writes it (``7.10``, ``1e5``).
+
+    The JSON readers return such numbers in their own notation (``7.1``, ``100000.0``);
+    only values in that notation are looked up in the payload.
+    """
+    written = F.regexp_extract(text, "[\"']" + name + "[\"']\\s*:\\s*(-?[0-9][0-9.eE+-]*)", 1)
+    same = written.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(r"^(0|-?[0-9]+\.[0-9]+(E-?[0-9]+)?)\z") & same, written).otherwise(value)
+
+
+def _parse(text: Column) -> Column:
+    return F.from_json(in_array(text), ArrayType(POSITION_SCHEMA))
+
+
+def _fields(text: Column, parsed: Column) -> list[Column]:
+    """The eight fields of a parsed payload.
+
+    Spark's JSON reader accepts single quotes and the bare ``NaN`` token, and
+    nulls a quoted number in a double field. It would also read a quoted
+    ``"NaN"`` or ``"Infinity"`` as a double; a quoted value is text, so those
+    become null here. That check only runs on non-finite results.
     """
-    text = value if is_text else payload_text(value)
-    parsed = F.from_json(text, POSITION_SCHEMA)
     fields = []
     for name in POSITION_FIELDS:
         c = parsed.getField(name)
         if name in DOUBLE_FIELDS:
             quoted = text.rlike("[\"']" + name + "[\"']\\s*:\\s*[\"']")
             c = F.when(_non_finite(c) & quoted, F.lit(None).cast("double")).otherwise(c)
+        else:
+            c = number_literal(c, text, name)
         fields.append(c.alias(name))
-    return F.struct(*fields)
+    return fields
+
+
+def decode_payload(value: Column, is_text: bool = False) -> Column:
+    """Decode a payload to the eight-field position struct.
+
+    ``value`` is the binary topic value, or text when ``is_text`` is set.
+    """
+    text = value if is_text else payload_text(value)
+    return F.struct(*_fields(text, only_element(_parse(text))))
 
 
 def decoded_columns(value: Column, is_text: bool = False) -> list[Column]:
@@ -63,17 +100,12 @@ def decode_frame(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
     expressions refer to them instead of repeating the parse per field.
     """
     text = F.col(value) if is_text else payload_text(F.col(value))
-    staged = df.select(*keep, text.alias("_payload")).select(
-        *keep, "_payload", F.from_json(F.col("_payload"), POSITION_SCHEMA).alias("_parsed")
+    staged = (
+        df.select(*keep, text.alias("_payload"))
+        .select(*keep, "_payload", _parse(F.col("_payload")).alias("_parsed"))
+        .select(*keep, "_payload", only_element(F.col("_parsed")).alias("_parsed"))
     )
-    fields = []
-    for name in POSITION_FIELDS:
-        c = F.col("_parsed").getField(name)
-        if name in DOUBLE_FIELDS:
-            quoted = F.col("_payload").rlike("[\"']" + name + "[\"']\\s*:\\s*[\"']")
-            c = F.when(_non_finite(c) & quoted, F.lit(None).cast("double")).otherwise(c)
-        fields.append(c.alias(name))
-    return staged.select(*keep, *fields)
+    return staged.select(*keep, *_fields(F.col("_payload"), F.col("_parsed")))
 
 
 # Spark's JSON writer quotes non-finite doubles ("NaN"); a quoted value would

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.codec import decode_payload, encode_position
 from roadflow.operators.events import decode_events
+from roadflow.operators.messages import classify, inspect_messages
 from roadflow.schemas import POSITION_FIELDS
 
 # Made-up payloads for the test, including deliberately broken ones.
@@ -46,6 +47,23 @@ def test_lenient_decoding_rules(spark):
     assert d[13]["link"] == " L" and d[13]["name"] == "é"
 
 
+def test_text_after_the_object_and_number_literals(spark):
+    # Made-up payloads for the test.
+    broken = [b'{"name":"a","speed":1} garbage', b'{"name":"a"},{"name":"b"}', b'{"name":"a"}] x', b'{"name":"a"},', b"7", b"null"]
+    sound = [b' {"name":7.10,"link":1e5}\n', b'{"name":"7.10","link":-0}', b"{'name':1E+2,'link':12345678901234567890}"]
+    d = _decode(spark, broken + sound)
+    for i in range(len(broken)):
+        assert all(d[i][f] is None for f in POSITION_FIELDS), broken[i]
+    assert [(d[i]["name"], d[i]["link"]) for i in range(len(broken), len(d))] == [
+        ("7.10", "1e5"), ("7.10", "-0"), ("1E+2", "12345678901234567890")]
+    messages = spark.createDataFrame([(0, i, p) for i, p in enumerate(broken + sound)], "partition int, offset long, value binary")
+    seen = {r["offset"]: r for r in inspect_messages(messages).collect()}
+    assert [seen[i]["valid"] for i in range(len(seen))] == [False] * 6 + [True, True, False]
+    assert seen[6]["name_text"] == "7.10"
+    classes = {r["offset"]: r["problem"] for r in classify(messages).collect()}
+    assert [classes[i] for i in range(len(classes))] == ["not_object"] * 6 + ["missing_field"] * 2 + ["not_object"]
+
+
 def test_one_row_per_record(spark):
     assert len(_decode(spark, PAYLOADS)) == len(PAYLOADS)
 
