@@ -23,16 +23,20 @@ def exact_value(c: Column | str) -> Column:
     return c.try_cast(EXACT_TYPE)
 
 
-def _too_large(c: Column | str) -> Column:
+def beyond_exact(c: Column | str) -> Column:
     """The finite values that ``exact_value`` can't hold."""
     c = (F.col(c) if isinstance(c, str) else c).cast("double")
     return F.when(exact_value(c).isNull() & ~F.isnan(c) & (F.abs(c) < float("inf")), c)
 
 
+def joined_sum(exact: Column, rest: Column) -> Column:
+    """The sum as a double, from the sums of exact values and of those beyond them; null if there are none."""
+    return F.when(rest.isNull(), exact.cast("double")).otherwise(F.coalesce(exact.cast("double"), F.lit(0.0)) + rest)
+
+
 def exact_sum(c: Column | str) -> Column:
     """Aggregate: exact sum of the finite values, rounded once; null if none."""
-    exact, rest = F.sum(exact_value(c)).cast("double"), F.sum(_too_large(c))
-    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
+    return joined_sum(F.sum(exact_value(c)), F.sum(beyond_exact(c)))
 
 
 def exact_mean(c: Column | str) -> Column:
@@ -41,7 +45,7 @@ def exact_mean(c: Column | str) -> Column:
     The decimal quotient keeps 18 decimals, so rounding it to double matches
     rounding the exact rational mean.
     """
-    exact, large = exact_value(c), _too_large(c)
+    exact, large = exact_value(c), beyond_exact(c)
     count = F.count(exact) + F.count(large)
     return F.when(F.count(large) == 0, F.try_divide(F.sum(exact), F.count(exact)).cast("double")).otherwise(
         F.try_divide(exact_sum(c), count.cast("double")))

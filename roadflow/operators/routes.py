@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.exact import exact_value
+from roadflow.functions.exact import exact_sum
 from roadflow.functions.timetext import is_exact_time, wall_clock_seconds
 from roadflow.operators.extremes import rows_at_extreme
 
@@ -23,7 +23,7 @@ from roadflow.operators.extremes import rows_at_extreme
 def vehicle_distance(positions: DataFrame) -> DataFrame:
     """Per name (null is one group): exact sum of finite speeds, 0.0 when none."""
     return positions.groupBy("name").agg(
-        F.coalesce(F.sum(exact_value("speed")).cast("double"), F.lit(0.0)).alias("distance")
+        F.coalesce(exact_sum("speed"), F.lit(0.0)).alias("distance")
     )
 
 

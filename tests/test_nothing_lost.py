@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from roadflow.functions.exact import exact_mean, exact_sum
-from roadflow.operators.requests import rows_in_request_ranges
+from roadflow.operators.requests import totals_in_ranges
 from roadflow.plans import stream_jobs, trajectory_jobs
 from roadflow.schemas import TRAJECTORY_SCHEMA
 from roadflow.sources.tables import read_table
@@ -33,7 +33,7 @@ def test_large_and_tiny_speeds_count(spark):
 def test_an_impossible_hour_changes_no_other_answer(spark):
     rows = spark.createDataFrame([("2026-03-02 07:00:00",), ("2026-03-02 24:00:00",), ("2026-02-30 01:00:00",), ("2026-99-99",)], "time string")
     valid = spark.createDataFrame([(1, "2026-03-01 00:00:00", "2026-03-05 00:00:00")], "request_id long, start_norm string, end_norm string")
-    got = rows_in_request_ranges(valid, rows).select("time").collect()
+    got = totals_in_ranges(valid, rows.withColumn("text", F.col("time")), ["text"], {"time": F.max}).collect()
     assert sorted(r["time"] for r in got) == ["2026-03-02 07:00:00", "2026-03-02 24:00:00"]
 
 
