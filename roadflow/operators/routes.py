@@ -28,17 +28,13 @@ def vehicle_distance(positions: DataFrame) -> DataFrame:
 
 
 def first_seen_links(positions: DataFrame) -> DataFrame:
-    """Per (name, link) with a non-null link: the earliest time it was seen."""
-    return (
-        positions.where(F.col("link").isNotNull())
-        .groupBy("name", "link")
-        .agg(F.min("time").alias("first_time"))
-    )
+    """Per (name, link), null links included: the earliest time it was seen."""
+    return positions.groupBy("name", "link").agg(F.min("time").alias("first_time"))
 
 
 def routes_from_first_seen(first_seen: DataFrame) -> DataFrame:
-    """Per name: links ordered by (first time, link), joined with ', '."""
-    ordered = F.array_sort(F.collect_list(F.struct("first_time", "link")))
+    """Per name: non-null links ordered by (first time, link), joined with ', '; empty text when none."""
+    ordered = F.array_sort(F.collect_list(F.when(F.col("link").isNotNull(), F.struct("first_time", "link"))))
     return first_seen.groupBy("name").agg(
         F.array_join(F.transform(ordered, lambda e: e.getField("link")), ", ").alias("route")
     )
@@ -50,11 +46,7 @@ def vehicle_routes(positions: DataFrame) -> DataFrame:
     Rows with a null time never reach here (range filters drop them); with a
     null time a row would sort first, as in an ascending sort.
     """
-    names = positions.groupBy("name").agg(F.count(F.lit(1)).alias("_rows"))
-    routes = routes_from_first_seen(first_seen_links(positions))
-    return names.join(routes, names["name"].eqNullSafe(routes["name"]), "left").select(
-        names["name"], F.coalesce(routes["route"], F.lit("")).alias("route")
-    )
+    return routes_from_first_seen(first_seen_links(positions))
 
 
 def longest_routes(positions: DataFrame) -> DataFrame:

@@ -123,6 +123,7 @@ RANGE_REQUESTS_SCHEMA = T.StructType(
 TABLE_SCHEMAS = {
     "trajectory": TRAJECTORY_SCHEMA,
     "position_log": TOPIC_SCHEMA,
+    "position_archive": TOPIC_SCHEMA,
     "road_links": ROAD_LINKS_SCHEMA,
     "road_nodes": ROAD_NODES_SCHEMA,
     "od_demand": OD_DEMAND_SCHEMA,
