@@ -63,12 +63,14 @@ def heavy_runs(part: Slice, min_bytes: int):
 
 
 def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          min_bytes: int = 40) -> DataFrame:
+                          min_bytes: int = 1) -> DataFrame:
     """``documents`` with every repeated run of lines deleted from the text, except for its first copy.
 
     A run is one or more consecutive lines with at least ``min_bytes`` bytes in
-    all, so that a long line counts alone and short ones only within a longer
-    passage. The copy in the smallest id stays, or the earliest one within a text.
+    all. By default every line that is not blank counts alone, however short, so
+    short boilerplate between unique lines goes too. With a larger value short
+    lines count only within a longer passage, which suits code and verse. The copy
+    in the smallest id stays, or the earliest one within a text.
 
     Returns the input columns, whatever their names, and one row per input row.
     A text that loses every line becomes empty; a null text stays null. Rows with

@@ -32,6 +32,13 @@ def test_lines_equal_comparing_all_runs(spark):
     assert all(r["id"] == r["doc_id"] for r in got)
 
 
+def test_short_lines_between_unique_ones_count_alone(spark):
+    texts = [f"opening {i} of this text\nRead more\n\nclosing {i} of this text" for i in range(5)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(df).collect()}
+    assert got == {i: t if i == 0 else t.replace("Read more\n", "") for i, t in enumerate(texts)}
+
+
 def test_chunks_remove_later_copies_and_leave_the_rest(spark):
     pick = random.Random(8)
     prose = lambda n: " ".join("".join(pick.choice("aeiouéstrnl") for _ in range(pick.randrange(2, 9))) for _ in range(n))
