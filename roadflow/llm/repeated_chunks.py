@@ -1,81 +1,248 @@
 """Removal of repeated passages by content-defined chunks.
 
-A gear hash rolls over the last 32 bytes and ends a chunk wherever its top bits
-are zero. Where chunks end depends on the nearby bytes alone, so an insertion
-moves the boundaries next to it and no others, and copies of a passage fall
-into the same chunks wherever they stand. Chunks are compared by digest.
+A *window* is a string of ``min_bytes`` bytes inside one text, and a passage
+repeats where its windows have earlier copies. A gear hash rolls over 32 bytes;
+each window belongs to the place in it where that hash is smallest, its *seed*.
+Neighbouring windows with one seed form a chunk. Seeds depend on the window's
+bytes alone, so copies of a window fall into chunks with equal seeds wherever
+they stand, and every repeated passage has at least one.
+
+Most seeds occur once, and so do all windows of their chunks. The other chunks
+are compared whole; those whose seed occurs in differing chunks lie at the ends
+of passages and are compared window by window, which finds where those begin and end.
+
+Each hash is answered only to the text that is first to hold it; silence means
+that an earlier copy exists. So a passage with very many copies never gathers
+in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from roadflow.llm.first_copies import later_copies, with_first_copies
-from roadflow.llm.texts import Slice, Substrings, slices
+from roadflow.llm.first_copies import in_row, later_copies
+from roadflow.llm.tables import in_small_batches, kept_table
+from roadflow.llm.texts import WHITE, Slice, Substrings, slices
 
 GEAR = np.random.default_rng(64).integers(0, 1 << 32, 256, dtype=np.uint32)
 GEAR_BYTES = 32
+CHUNK = ("first", "last", "seed")
 
 
-def chunks(part: Slice, mean_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of the chunks of a slice, about 2^``mean_bits`` bytes long; characters stay whole."""
+def chunks(part: Slice, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, last window and seed of every chunk of a slice, in text order."""
+    count = len(part.data) - min_bytes + 1
+    if count < 1:
+        return (np.zeros(0, np.int64),) * 3
     rolled, width = GEAR[part.data], 1
     while width < GEAR_BYTES:
         longer = rolled.copy()
         longer[width:] += rolled[:-width] << np.uint32(width)
         rolled, width = longer, 2 * width
-    ends = np.flatnonzero(rolled < np.uint32(1 << (32 - mean_bits))) + 1
-    ends = ends[ends < len(part.data)]
-    ends = ends[(part.data[ends] & 0xC0) != 0x80]
-    ends = ends[ends - part.bounds[part.owners(ends - 1)] >= GEAR_BYTES]
-    edges = np.union1d(ends, part.bounds)
-    return edges[:-1], edges[1:]
+    rolled = rolled[GEAR_BYTES - 1:].astype(np.uint64)
+    least, width, reach = rolled << np.uint64(32) | np.arange(len(rolled), dtype=np.uint64), 1, min_bytes - GEAR_BYTES + 1
+    while 2 * width <= reach:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    least = np.minimum(least[:count], least[reach - width:reach - width + count])
+    seeds = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    rows = part.owners(np.arange(count))
+    inside = np.arange(count) + min_bytes <= part.bounds[rows + 1]
+    first = np.flatnonzero(np.append(True, (seeds[1:] != seeds[:-1]) | (rows[1:] != rows[:-1]) | (inside[1:] != inside[:-1])))
+    last = np.append(first[1:], count) - 1
+    used = inside[first]
+    return first[used], last[used], seeds[first[used]]
+
+
+def seed_hashes(hashes: Substrings, seeds: np.ndarray) -> np.ndarray:
+    """Hashes of seeds; they are even, and those of whole chunks are odd."""
+    return hashes.hashes(seeds, seeds + GEAR_BYTES) & ~np.uint64(1)
+
+
+def flat(column: pa.Array, part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Values of a list column for the rows of a slice, and the row of each."""
+    own = column.slice(part.first, part.last - part.first)
+    return own.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy()))
+
+
+def shared_hashes(part: Slice, hashes: Substrings, shared: dict[str, pa.Array], min_bytes: int):
+    """First windows, last windows and rows of a slice's shared chunks, and hashes of their seeds and of them as a whole."""
+    first, rows = flat(shared["first"], part)
+    start = part.bounds[rows]
+    first, last, seeds = (start + x for x in (first, flat(shared["last"], part)[0], flat(shared["seed"], part)[0]))
+    return first, last, rows, seed_hashes(hashes, seeds), hashes.hashes(first, last + min_bytes) | np.uint64(1)
+
+
+def compared_chunks(part: Slice, hashes: Substrings, shared: dict[str, pa.Array], min_bytes: int):
+    """Spans with an earlier copy, and the starts of windows that whole chunks leave undecided.
+
+    ``shared`` has the chunks whose seeds occur more than once, and ``hash`` and ``times`` of the
+    seeds and chunks that each text is first to hold.
+    """
+    first, last, rows, seed, whole = shared_hashes(part, hashes, shared, min_bytes)
+    known, owners = flat(shared["hash"], part)
+    told = in_row(known.view(np.uint64), owners)
+    order = np.argsort(told)
+    told, times = np.append(told[order], np.uint64(0)), np.append(flat(shared["times"], part)[0][order], 0)
+
+    def count(values: np.ndarray) -> np.ndarray:
+        marked = in_row(values, rows)
+        place = np.searchsorted(told[:-1], marked)
+        return np.where(told[place] == marked, times[place], 0)
+
+    later = later_copies(whole, rows, part, shared["hash"])
+    mixed = ~later & (count(seed) != count(whole))
+    sizes = (last - first + 1)[mixed]
+    windows = np.repeat(first[mixed] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    return np.column_stack([first, last + min_bytes])[later], windows
+
+
+def whole_words(part: Slice, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the passages that spans make up, without parts of words and outer white space.
+
+    Ends of the text stay ends. Where no word begins or ends within 32 bytes, as in scripts
+    without spaces, the passage is cut between characters.
+    """
+    length = len(part.data)
+    depth = np.zeros(length + 1, np.int64)
+    np.add.at(depth, starts, 1)
+    np.subtract.at(depth, ends, 1)
+    gone = np.append(np.cumsum(depth)[:-1] > 0, False)
+    edge = np.zeros(length + 1, bool)
+    edge[part.bounds] = True
+    before = np.append(False, gone[:-1])
+    starts, ends = np.flatnonzero(gone & (edge | ~before)), np.flatnonzero(before & (edge | ~gone))
+    solid = np.append(~WHITE[part.data], False)
+    after = np.append(False, solid[:-1])
+    heads = np.append((part.data & 0xC0) != 0x80, True)
+    character, word = (np.append(np.flatnonzero(x), 2 * length + GEAR_BYTES) for x in (heads, solid & (edge | ~after)))
+    near = word[np.searchsorted(word, starts)]
+    starts = np.where(edge[starts], starts, np.where(near - starts <= GEAR_BYTES, near, character[np.searchsorted(character, starts)]))
+    character, word = (np.append(-GEAR_BYTES - 1, np.flatnonzero(x)) for x in (heads, after & (edge | ~solid)))
+    near = word[np.searchsorted(word, ends, side="right") - 1]
+    ends = np.where(edge[ends], ends, np.where(ends - near <= GEAR_BYTES, near, character[np.searchsorted(character, ends, side="right") - 1]))
+    return starts, ends
+
+
+def _first_holders(hashes: DataFrame) -> DataFrame:
+    return hashes.groupBy("hash").agg(F.count("*").alias("times"), F.min("id").alias("id"))
+
+
+def _kept(df: DataFrame) -> DataFrame:
+    """Write ``df``, and free the disk that its shuffles took as soon as it is written."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return kept_table(df, "repeated-passages")
+    finally:
+        conf.set(key, before)
 
 
 def remove_repeated_chunks(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                           mean_bits: int = 5, min_bytes: int = 100) -> DataFrame:
+                           min_bytes: int = 100) -> DataFrame:
     """``documents`` without the passages of which an earlier copy exists, and the bytes each text lost.
 
-    A passage is a run of neighbouring chunks, each with an earlier copy, of at
-    least ``min_bytes`` bytes; shorter repeats are left as ordinary phrasing. The
-    copy in the smallest id stays, or the earliest one within a text.
+    A passage is any string of at least ``min_bytes`` bytes (32 or more), and goes
+    from its first whole word to its last, so that the words around it neither lose
+    letters nor run together; shorter repeats are left as ordinary phrasing. The
+    copy in the smallest id stays, or the earliest one within a text; of a pattern
+    repeated without a break, one period stays.
 
     Returns the input columns and ``removed_bytes`` (long; it replaces a column of
     that name), one row per input row. A null text stays null and loses 0 bytes.
     Rows with equal ids (or null ids) do not delete each other's text. An empty
-    table gives an empty result.
+    table gives an empty result. Strings are told apart by 64-bit hashes.
     """
+    if min_bytes < GEAR_BYTES:
+        raise ValueError(f"min_bytes must be {GEAR_BYTES} or more")
+    id_type = documents.schema[id_column].dataType.simpleString()
+    id_field, text_field = F.col(f"document.`{id_column}`"), F.col(f"document.`{text_column}`")
+
+    def emit_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                seeds = chunks(part, min_bytes)[2]
+                ids = batch.column("id").take(pa.array(part.first + part.owners(seeds)))
+                yield pa.RecordBatch.from_arrays([pa.array(seed_hashes(Substrings(part.data), seeds).view(np.int64)), ids], ["hash", "id"])
+
+    @F.arrow_udf("struct<first:array<int>,last:array<int>,seed:array<int>>")
+    def shared_chunks(texts: pa.Array, sole: pa.Array) -> pa.Array:
+        found, sizes = [np.zeros((3, 0), np.int32)], [np.zeros(1, np.int64)]
+        for part in slices(texts):
+            first, last, seeds = chunks(part, min_bytes)
+            hashes, rows = Substrings(part.data), part.owners(first)
+            known, owners = flat(sole, part)
+            shared = ~np.isin(in_row(seed_hashes(hashes, seeds), rows), in_row(known.view(np.uint64), owners))
+            start = part.bounds[rows]
+            found.append(np.array([first - start, last - start, seeds - start], np.int32)[:, shared])
+            sizes.append(np.bincount(rows[shared], minlength=part.last - part.first))
+        offsets = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(x)) for x in np.concatenate(found, axis=1)], CHUNK)
+
+    def emit_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = {c: batch.column(c) for c in CHUNK}
+            for part in slices(batch.column("text")):
+                _, _, rows, *both = shared_hashes(part, Substrings(part.data), shared, min_bytes)
+                ids = batch.column("id").take(pa.array(part.first + rows))
+                for values in both:
+                    yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), ids], ["hash", "id"])
 
-    def pieces(part: Slice):
-        starts, ends = chunks(part, mean_bits)
-        return Substrings(part.data).hashes(starts, ends), part.owners(starts)
+    def emit_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            document = batch.column("document")
+            shared = {c: batch.column(c) for c in (*CHUNK, "hash", "times")}
+            for part in slices(document.field(text_column)):
+                hashes = Substrings(part.data)
+                windows = compared_chunks(part, hashes, shared, min_bytes)[1]
+                ids = document.field(id_column).take(pa.array(part.first + part.owners(windows)))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.hashes(windows, windows + min_bytes).view(np.int64)), ids], ["hash", "id"])
 
     @F.arrow_udf("struct<text:string,removed:bigint>")
-    def without_copies(texts: pa.Array, firsts: pa.Array) -> pa.Array:
+    def without_copies(texts: pa.Array, first: pa.Array, last: pa.Array, seed: pa.Array,
+                       known: pa.Array, times: pa.Array, firsts: pa.Array) -> pa.Array:
+        shared = dict(zip((*CHUNK, "hash", "times"), (first, last, seed, known, times)))
         kept, removed = [], []
         for part in slices(texts):
-            starts, ends = chunks(part, mean_bits)
-            rows = part.owners(starts)
-            later = later_copies(Substrings(part.data).hashes(starts, ends), rows, part, firsts)
-            change = np.flatnonzero(np.append(True, (later[1:] != later[:-1]) | (rows[1:] != rows[:-1]))) if len(later) else np.zeros(0, int)
-            run_start, run_end = starts[change], ends[np.append(change[1:], len(later))[:len(change)] - 1]
-            gone = later[change] & (run_end - run_start >= min_bytes)
-            edges = np.searchsorted(rows[change], np.arange(part.last - part.first + 1))
-            lost = np.append(0, np.cumsum(np.where(gone, run_end - run_start, 0)))
-            removed.append(lost[edges[1:]] - lost[edges[:-1]])
-            for row in range(part.last - part.first):
-                own = range(edges[row], edges[row + 1])
-                kept.append(b"".join(part.data[run_start[i]:run_end[i]].tobytes() for i in own if not gone[i]))
+            hashes = Substrings(part.data)
+            spans, windows = compared_chunks(part, hashes, shared, min_bytes)
+            again = windows[later_copies(hashes.hashes(windows, windows + min_bytes), part.owners(windows), part, firsts)]
+            starts, ends = whole_words(part, np.append(spans[:, 0], again), np.append(spans[:, 1], again + min_bytes))
+            depth = np.zeros(len(part.data) + 1, np.int64)
+            np.add.at(depth, starts, 1)
+            np.subtract.at(depth, ends, 1)
+            stays = np.cumsum(depth)[:-1] == 0
+            for a, b in zip(part.bounds[:-1], part.bounds[1:]):
+                kept.append(part.data[a:b][stays[a:b]].tobytes())
+                removed.append(b - a - len(kept[-1]))
         missing = texts.is_null().to_numpy(zero_copy_only=False)
-        return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.binary(), mask=missing).cast(pa.string()), pa.array(np.concatenate(removed or [np.zeros(0, int)]))],
-            ["text", "removed"])
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary(), mask=missing).cast(pa.string()), pa.array(removed, pa.int64())], ["text", "removed"])
 
-    found = with_first_copies(documents, id_column, text_column, pieces)
+    nothing = F.array().cast("array<bigint>")
+    sole = (_first_holders(in_small_batches(documents).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+                           .mapInArrow(emit_seeds, f"hash bigint, id {id_type}"))
+            .where("times = 1").groupBy("id").agg(F.collect_list("hash").alias("sole")))
     # Not to be computed again for a filter on the result.
-    result = without_copies.asNondeterministic()(F.col(f"document.`{text_column}`"), F.col("firsts"))
-    return found.withColumn("result", result).select(
+    compared = _kept(documents.select(F.struct("*").alias("document")).join(sole, id_field.eqNullSafe(F.col("id")), "left")
+                     .select("document", shared_chunks.asNondeterministic()(text_field, F.coalesce("sole", nothing)).alias("chunk")))
+    repeated = compared.where(F.size("chunk.first") > 0)
+    told = _kept(_first_holders(repeated.select(id_field.alias("id"), text_field.alias("text"), "chunk.*")
+                                .mapInArrow(emit_chunks, f"hash bigint, id {id_type}"))
+                 .groupBy("id").agg(F.collect_list(F.struct("hash", "times")).alias("told")))
+    repeated = repeated.join(told, id_field.eqNullSafe(F.col("id")), "left").select(
+        "document", "chunk.*", F.coalesce("told.hash", nothing).alias("hash"), F.coalesce("told.times", nothing).alias("times"))
+    # Whole documents go in, as below, so that both uses share one shuffle of the texts.
+    firsts = (_first_holders(repeated.mapInArrow(emit_windows, f"hash bigint, id {id_type}"))
+              .groupBy("id").agg(F.collect_list("hash").alias("firsts")))
+    result = without_copies.asNondeterministic()(text_field, *CHUNK, "hash", "times", F.coalesce("firsts", nothing))
+    cut = repeated.join(firsts, id_field.eqNullSafe(F.col("id")), "left").select("document", result.alias("result"))
+    whole = compared.where(F.size("chunk.first") == 0).select(
+        "document", F.struct(text_field.alias("text"), F.lit(0).cast("long").alias("removed")).alias("result"))
+    return whole.unionAll(cut).select(
         *[F.col("result.text" if c == text_column else f"document.`{c}`").alias(c) for c in documents.columns if c != "removed_bytes"],
         F.col("result.removed").alias("removed_bytes"))

@@ -1,6 +1,7 @@
 """Line and chunk deduplication on texts made up for the test."""
 
 import random
+import re
 
 from roadflow.llm.repeated_chunks import remove_repeated_chunks
 from roadflow.llm.repeated_lines import remove_repeated_lines
@@ -57,6 +58,47 @@ def test_chunks_remove_later_copies_and_leave_the_rest(spark):
             assert lost == got[i]["removed_bytes"] and 100 <= lost <= len(passage.encode())
 
 
+def passages_by_comparison(texts, size):
+    """Delete strings of ``size`` bytes with an earlier copy, but no parts of words and no white space around them."""
+    seen, kept = set(), []
+    for text in texts:
+        data = text.encode()
+        gone = bytearray(len(data))
+        for start in range(len(data) - size + 1):
+            if data[start:start + size] in seen:
+                gone[start:start + size] = b"\1" * size
+            seen.add(data[start:start + size])
+        left, at = b"", 0
+        for run in re.finditer(b"\1+", gone):
+            start, end = run.span()
+            inner = [m.span() for m in re.finditer(rb"\S+", data)]
+            if start:
+                start = next((a for a, _ in inner if start <= a <= start + 32), next(i for i in range(start, end) if data[i] & 0xC0 != 0x80))
+            if end < len(data):
+                end = next((b for _, b in reversed(inner) if end - 32 <= b <= end), next(i for i in range(end, 0, -1) if data[i] & 0xC0 != 0x80))
+            left, at = left + data[at:start], end
+        kept.append((left + data[at:]).decode())
+    return kept
+
+
+def test_passages_go_from_their_first_word_to_their_last(spark):
+    pick = random.Random(3)
+    letters = lambda n: "".join(pick.choice("abcdeéè ") for _ in range(n))
+    shared = [letters(n) for n in (80, 90, 100, 130, 200, 500)]
+    texts = []
+    for _ in range(150):
+        pieces = [letters(pick.randrange(150))]
+        for _ in range(pick.randrange(4)):
+            passage = pick.choice(shared)
+            pieces += [passage[pick.randrange(len(passage) // 3):], letters(pick.randrange(60))]
+        texts.append("".join(pieces))
+    texts += [texts[0], "a" * 300, "ab" * 200, "é" * 90 + texts[4], "è" + "é" * 90, texts[1] + "x", "", letters(99)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r for r in remove_repeated_chunks(df).collect()}
+    assert {i: r["text"] for i, r in got.items()} == dict(enumerate(passages_by_comparison(texts, 100)))
+    assert all(r["removed_bytes"] == len(texts[i].encode()) - len(r["text"].encode()) for i, r in got.items())
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     line = "one line of forty bytes or somewhat more than that"
     df = spark.createDataFrame([(1, line), (1, line), (2, line), (None, line), (None, None)], "doc_id long, text string")
