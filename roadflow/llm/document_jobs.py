@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadflow.llm.benchmark_leaks import find_benchmark_leaks
 from roadflow.llm.bpe import read_definition, round_trip
+from roadflow.llm.curriculum import in_training_order, mixed_curriculum
 from roadflow.llm.language_id import identify_languages, learn_languages
+from roadflow.llm.manifest import dataset_manifest, field_digest, folded, proof_digest
 from roadflow.llm.near_duplicates import near_duplicate_groups
 from roadflow.llm.repeated_chunks import remove_repeated_chunks
 from roadflow.llm.repeated_lines import remove_repeated_lines
 from roadflow.llm.repeated_spans import remove_repeated_spans
 from roadflow.llm.tables import in_small_batches, source_table
 
+# Weights of sources at the start and at the end of training; over all of it they weigh 5, 2 and 1.
+SOURCE_SCHEDULES = ((7.5, 2.5), (1.0, 3.0), (0.5, 1.5))
+
 
 def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats elsewhere in strings of 400 bytes, and a digest of what remains."""
@@ -68,3 +73,26 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = N
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it contains, and how closely they agree."""
     return find_benchmark_leaks(source_table(spark, folder, "documents"), source_table(spark, folder, "benchmark"))
+
+
+def source_curriculum(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix half as large again as the documents takes from each of them, in the order of training."""
+    mixed = in_training_order(mixed_curriculum(source_table(spark, folder, "documents"), SOURCE_SCHEDULES, share=1.5))
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", F.aggregate("visits", F.lit(0).cast("long"), lambda n, v: n + v["words"]).alias("taken"),
+        F.transform("visits", lambda v: v["time"]).alias("times"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests and proof of every document in a manifest by source, and whether a copy altered in part still fits it.
+
+    A fifth of the documents, chosen by id, is checked as if its text had been put in lower case.
+    """
+    fields = lambda text: field_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = source_table(spark, folder, "documents").select("doc_id", "source", fields(F.col("text")).alias("intact"), F.when(altered, fields(lowered)).alias("altered"))
+    listed = dataset_manifest(documents, F.col("intact"), F.col("source"), F.col("doc_id"))
+    root = folded(F.coalesce("row.altered", "leaf"), F.col("path"))
+    return listed.select("row.doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), root.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
