@@ -99,5 +99,5 @@ def mixed_curriculum(documents: DataFrame, schedules: Sequence[Sequence[float]],
 
 
 def in_training_order(curriculum: DataFrame) -> DataFrame:
-    """``curriculum`` sorted by when a document is first trained on; those that never are come last."""
-    return curriculum.orderBy(F.get("visits", F.lit(0))["time"].asc_nulls_last())
+    """``curriculum`` sorted by when a document is first trained on, then by id; those that never are come last."""
+    return curriculum.orderBy(F.get("visits", F.lit(0))["time"].asc_nulls_last(), curriculum.columns[0])
