@@ -96,14 +96,14 @@ def decoded_columns(value: Column, is_text: bool = False) -> list[Column]:
 def decode_frame(df: DataFrame, value: str = "value", keep: tuple[str, ...] = (), is_text: bool = False) -> DataFrame:
     """``keep`` columns plus the eight decoded fields, parsing each payload exactly once.
 
-    The text and the parsed struct are separate projections, so the field
-    expressions refer to them instead of repeating the parse per field.
+    The parsed struct leaves a generator with one row for each payload. Filters on
+    decoded fields stay above it; below, they would parse the payload for themselves.
     """
     text = F.col(value) if is_text else payload_text(F.col(value))
     staged = (
         df.select(*keep, text.alias("_payload"))
         .select(*keep, "_payload", _parse(F.col("_payload")).alias("_parsed"))
-        .select(*keep, "_payload", only_element(F.col("_parsed")).alias("_parsed"))
+        .select(*keep, "_payload", F.explode(F.array(only_element(F.col("_parsed")))).alias("_parsed"))
     )
     return staged.select(*keep, *_fields(F.col("_payload"), F.col("_parsed")))
 

@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from roadflow.functions.codec import decode_payload, encode_position
@@ -93,3 +95,12 @@ def test_encoded_nulls_are_written(spark):
     text = df.select(encode_position().alias("v")).first()["v"]
     for f in POSITION_FIELDS:
         assert f'"{f}":null' in text
+
+
+@pytest.mark.parametrize("job", ["link_stats", "link_total_groups", "vehicle_routes", "vehicle_distance"])
+def test_each_payload_is_parsed_once(spark, sf001, job):
+    """Filters on decoded fields must not repeat the parse below the projection that decodes."""
+    from roadflow.plans import range_jobs
+
+    plan = getattr(range_jobs, job)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1 and not [line for line in plan.splitlines() if "Filter" in line and "from_json(" in line]
