@@ -51,9 +51,24 @@ def exact_mean(c: Column | str) -> Column:
         F.try_divide(exact_sum(c), count.cast("double")))
 
 
-def mean_from_parts(total: Column, count: Column) -> Column:
-    """Exact mean from a decimal sum and a count kept separately (e.g. in state).
+def speed_parts(c: Column | str = "speed") -> list[Column]:
+    """Aggregates from which means can be merged later: ``speed_sum``, ``speed_rest`` and ``speed_count``.
+
+    They are the sums of exact values and of those beyond them, and the number of both.
+    """
+    exact, large = exact_value(c), beyond_exact(c)
+    return [F.sum(exact).alias("speed_sum"), F.sum(large).alias("speed_rest"), (F.count(exact) + F.count(large)).alias("speed_count")]
+
+
+def mean_from_parts(total: Column, rest: Column, count: Column) -> Column:
+    """Mean from sums and a count kept separately (e.g. in state); null without finite values.
 
     The total has the type of a sum of exact values, so the quotient keeps 18 decimals.
     """
-    return F.try_divide(total.try_cast("decimal(38,18)"), count).cast("double")
+    exact = F.try_divide(total.try_cast("decimal(38,18)"), count).cast("double")
+    return F.when(rest.isNull(), exact).otherwise(F.try_divide(joined_sum(total, rest), count.cast("double")))
+
+
+def merged_mean() -> Column:
+    """Aggregate: the mean over several rows of ``speed_parts``."""
+    return mean_from_parts(F.sum("speed_sum"), F.sum("speed_rest"), F.sum("speed_count"))

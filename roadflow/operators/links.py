@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.exact import exact_mean, exact_value, mean_from_parts
+from roadflow.functions.exact import exact_mean, mean_from_parts, merged_mean, speed_parts
 from roadflow.functions.timetext import hour_bucket, is_exact_time, window_start_text
 from roadflow.operators.events import in_time_range
 from roadflow.operators.extremes import tied_keys, top_k_with_ties, value_groups
@@ -34,13 +34,8 @@ def link_stats(on_road: DataFrame) -> DataFrame:
 
 
 def link_stats_parts(on_road: DataFrame) -> DataFrame:
-    """Mergeable per-(time, link) parts: decimal speed sum, finite count, rows."""
-    d = exact_value("speed")
-    return on_road.groupBy("time", "link").agg(
-        F.sum(d).alias("speed_sum"),
-        F.count(d).alias("speed_count"),
-        F.count("link").alias("num_vehicles"),
-    )
+    """Mergeable per-(time, link) parts: sums and number of finite speeds, rows. Works on a stream as well."""
+    return on_road.groupBy("time", "link").agg(*speed_parts(), F.count("link").alias("num_vehicles"))
 
 
 def link_vehicle_totals(stats: DataFrame, start_time: str, end_time: str) -> DataFrame:
@@ -146,8 +141,8 @@ def link_hourly_profile(on_road: DataFrame) -> DataFrame:
         .agg(
             F.sum("num_vehicles").cast("long").alias("observations"),
             F.count(F.lit(1)).alias("instants"),
-            mean_from_parts(F.sum("speed_sum"), F.sum("speed_count")).alias("mean_speed"),
-            F.max(mean_from_parts(F.col("speed_sum"), F.col("speed_count"))).alias("peak_instant_mean"),
+            merged_mean().alias("mean_speed"),
+            F.max(mean_from_parts(F.col("speed_sum"), F.col("speed_rest"), F.col("speed_count"))).alias("peak_instant_mean"),
         )
     )
 
@@ -161,14 +156,11 @@ def link_window_stats(on_road_named: DataFrame, width_seconds: int = 300) -> Dat
     rows = _exact_time_rows(on_road_named).withColumn(
         "window_start", window_start_text("time", width_seconds)
     )
-    d = exact_value("speed")
-    per_name = rows.groupBy("link", "window_start", "name").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(d).alias("s"), F.count(d).alias("c")
-    )
+    per_name = rows.groupBy("link", "window_start", "name").agg(F.count(F.lit(1)).alias("n"), *speed_parts())
     return per_name.groupBy("link", "window_start").agg(
         F.sum("n").cast("long").alias("observations"),
         F.count("name").alias("vehicles"),
-        mean_from_parts(F.sum("s"), F.sum("c")).alias("mean_speed"),
+        merged_mean().alias("mean_speed"),
     )
 
 
@@ -199,12 +191,11 @@ def link_congestion_index(
     stats: DataFrame, road_links: DataFrame, start_time: str, end_time: str
 ) -> DataFrame:
     """Per network link: mean of its per-instant means in the range against free flow."""
-    d = F.col("avg_speed").try_cast("decimal(38,18)")
     per_link = (
         in_time_range(stats, start_time, end_time)
         .where(F.col("avg_speed").isNotNull())
         .groupBy("link")
-        .agg(F.count(F.lit(1)).alias("instants"), F.try_divide(F.sum(d), F.count(d)).cast("double").alias("mean_of_means"))
+        .agg(F.count(F.lit(1)).alias("instants"), exact_mean("avg_speed").alias("mean_of_means"))
     )
     return per_link.join(road_links.select("link", "free_flow_speed"), "link").select(
         "link",

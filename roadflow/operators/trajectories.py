@@ -75,7 +75,7 @@ def trip_summary(trajectory: DataFrame) -> DataFrame:
     return p.groupBy(F.col("orig").alias("origin"), F.col("dest").alias("destination")).agg(
         F.sum("size").cast("long").alias("trips"),
         F.coalesce(completed, F.lit(0).cast("long")).alias("completed_trips"),
-        (weighted.cast("double") / completed.cast("double")).alias("avg_travel_seconds"),
+        F.try_divide(weighted.cast("double"), completed.cast("double")).alias("avg_travel_seconds"),
     )
 
 

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from roadflow.functions.exact import exact_mean, exact_sum
+from roadflow.operators import links
 from roadflow.operators.requests import totals_in_ranges
 from roadflow.plans import stream_jobs, trajectory_jobs
 from roadflow.schemas import TRAJECTORY_SCHEMA
@@ -30,6 +31,16 @@ def test_large_and_tiny_speeds_count(spark):
     assert of(float("nan"), None) == (None, None)
 
 
+def test_large_speeds_count_in_every_mean(spark, scratch):
+    rows = [("2026-03-02 07:00:00", "A", "v", 1e13), ("2026-03-02 07:00:00", "A", "w", 10.0), (None, "A", "w", 4.0)]
+    df = spark.createDataFrame(rows, "time string, link string, name string, speed double")
+    mean = (1e13 + 10) / 2
+    assert links.link_hourly_profile(df).first()["mean_speed"] == links.link_window_stats(df).first()["mean_speed"] == mean
+    for batch in (0, 1):  # the second time each message comes again
+        store.upsert(spark, scratch, links.link_stats_parts(df), batch)
+    assert {tuple(r) for r in store.read_store(spark, scratch).collect()} == {("2026-03-02 07:00:00", "A", mean, 4), (None, "A", 4.0, 2)}
+
+
 def test_an_impossible_hour_changes_no_other_answer(spark):
     rows = spark.createDataFrame([("2026-03-02 07:00:00",), ("2026-03-02 24:00:00",), ("2026-02-30 01:00:00",), ("2026-99-99",)], "time string")
     valid = spark.createDataFrame([(1, "2026-03-01 00:00:00", "2026-03-05 00:00:00")], "request_id long, start_norm string, end_norm string")
@@ -48,8 +59,8 @@ def test_csv_keeps_every_text(spark, scratch):
 
 
 def test_compacting_twice_keeps_the_snapshot(spark, scratch):
-    parts = "time string, link string, speed_sum decimal(38,18), speed_count long, num_vehicles long"
-    df = spark.sql("select 't' time, 'A' link, cast(3 as decimal(38,18)) speed_sum, 2L speed_count, 2L num_vehicles")
+    parts = "time string, link string, speed_sum decimal(38,18), speed_rest double, speed_count long, num_vehicles long"
+    df = spark.sql("select 't' time, 'A' link, cast(3 as decimal(38,18)) speed_sum, cast(null as double) speed_rest, 2L speed_count, 2L num_vehicles")
     assert df.columns == [p.split()[0] for p in parts.split(", ")]
     store.upsert(spark, scratch, df, 0)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
