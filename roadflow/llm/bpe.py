@@ -5,7 +5,7 @@ Aho-Corasick automaton. From the left the longest one is taken, and two
 neighbours may stand together only if merging would have left the border
 between them alone; otherwise the next shorter token is tried. The result is
 exactly that of the merges, in time linear in the word. Each worker remembers
-the words that it has met.
+the words that it has met lately.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from roadflow.llm.tables import in_small_batches
 
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 200_000  # of each of the two halves of what a worker remembers
+REMEMBERED_PAIRS = 500_000
 END = "\n"  # stands for the end-of-word mark while matching; no word holds a line feed
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+WHITE_SPACE = re.compile("[\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 ASCII_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ a-z0-9]+")
 
 
@@ -42,6 +43,8 @@ class Vocabulary(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}  # words met before those in this dictionary
+        self.fitting: dict[tuple[int, int], bool] = {}  # of pairs of neighbours met so far
         parsed = json.loads(definition)
         model = parsed["model"]
         suffix = model["end_of_word_suffix"]
@@ -55,8 +58,8 @@ class Vocabulary(dict):
         self.automaton = ahocorasick.Automaton()
         for token, number in ids.items():
             marked = token.removesuffix(suffix) + END if token.endswith(suffix) and token != suffix else token
-            self.automaton.add_word(marked, (number, len(marked)))
-        marked_ids = {text: number for text, (number, _) in self.automaton.items()}
+            self.automaton.add_word(marked, (len(marked) - 1, number))
+        marked_ids = {text: number for text, (_, number) in self.automaton.items()}
         self.lengths = {number: len(text) for text, number in marked_ids.items()}
         # For each token the longest other one that it begins with.
         self.shorter = {number: next((marked_ids[text[:end]] for end in range(len(text) - 1, 0, -1) if text[:end] in marked_ids), None)
@@ -66,9 +69,6 @@ class Vocabulary(dict):
         self.words = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.cuts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
-    __hash__ = object.__hash__  # it is itself a key of the cache below
-
-    @lru_cache(1 << 16)
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging the joint text of two tokens ends with just these two.
 
@@ -92,37 +92,50 @@ class Vocabulary(dict):
     def encode_word(self, word: str) -> list[int]:
         plain = word.isascii() and word.isprintable()
         text = (word if plain else "".join(map(self.byte_of.__getitem__, word.encode()))) + END
-        longest: list = [None] * len(text)
-        for last, (number, length) in self.automaton.iter(text):
-            longest[last + 1 - length] = number  # matches come by their ends, so a longer one replaces a shorter one
+        # Matches come by their ends, so a longer one replaces a shorter one that begins at the same place.
+        longest = {last - before: number for last, (before, number) in self.automaton.iter(text)}
+        lengths, shorter, fitting, size = self.lengths, self.shorter, self.fitting, len(text)
         chosen, at, dead = [], 0, set()
-        number = longest[0]
-        while at < len(text):
+        number = longest.get(0)
+        while at < size:
             if number is None:
                 dead.add(at)
                 if not chosen:
                     raise ValueError(f"the vocabulary can't spell {word!r}")
                 number = chosen.pop()
-                at -= self.lengths[number]
-                number = self.shorter[number]
+                at -= lengths[number]
+                number = shorter[number]
                 continue
-            end = at + self.lengths[number]
-            if end not in dead and (not chosen or self.compatible(chosen[-1], number)):
-                chosen.append(number)
-                at = end
-                number = longest[at] if at < len(text) else None
-            else:
-                number = self.shorter[number]
+            end = at + lengths[number]
+            if end not in dead:
+                fits = not chosen or fitting.get((chosen[-1], number))
+                if fits is None:
+                    if len(fitting) >= REMEMBERED_PAIRS:
+                        fitting.clear()
+                    fits = fitting[chosen[-1], number] = self.compatible(chosen[-1], number)
+                if fits:
+                    chosen.append(number)
+                    at = end
+                    number = longest.get(at)
+                    continue
+            number = shorter[number]
         return chosen
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
-        found = self[word] = array("i", self.encode_word(word)).tobytes()
+        found = self.older.get(word)
+        if found is None:
+            found = array("i", self.encode_word(word)).tobytes()
+        self[word] = found
         return found
 
     def split(self, text: str) -> list[str]:
-        """The words of a text after normalisation: composed, in lower case, without white space."""
+        """The words of a text after normalisation: composed, in lower case, without white space.
+
+        White space other than a space becomes one; spaces themselves are never part of a word.
+        """
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         text = WHITE_SPACE.sub(" ", text).lower()
