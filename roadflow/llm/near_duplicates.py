@@ -4,8 +4,9 @@ Two texts link when their sets of five-word shingles overlap by 75 % or more.
 The join finds every link that matters for the groups, in steps that each leave
 less to do and never lose a pair:
 
-1. Count, for every text, its shingles that occur in another text too. Fewer
-   than 75 % of them: the text can't have a partner. Shingles travel packed,
+1. Take every text's smallest shingles by hash: a quarter of them, which a partner
+   may lack, and ``SURE`` more, which it must have. If fewer than ``SURE`` of them
+   occur in another text too, the text can't have a partner. Shingles travel packed,
    32 bits each, in ranges of their hash.
 2. Equal texts go on as one. The rest are few, and their shingles are put in one
    global order, rarest first. A pair that links shares a shingle among the first
@@ -31,6 +32,8 @@ from roadflow.llm.tables import in_small_batches, kept_table, row_key
 from roadflow.llm.texts import Slice, shingles, slices, words
 
 RANGE_BYTES = 16 << 20
+RANGE_BITS = 8  # at least; a text has few shingles in one of 256 ranges, so more ranges hardly add rows
+SURE = 64
 BLOCK_SHINGLES = 1 << 20
 
 
@@ -43,8 +46,13 @@ def shingle_sets(part: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
     return values[fresh], rows[fresh]
 
 
-def _pack(size: int, bits: int):
-    """Shingles of each slice by the first ``bits`` bits of their hash, with the number that each text has there.
+def least_common(count, percent: int):
+    """How many of ``count`` shingles a set must share to be similar to another one."""
+    return -(-percent * count // 100)
+
+
+def _pack(size: int, percent: int, bits: int):
+    """The smallest shingles of each text by the first ``bits`` bits of their hash, with the number that it has there.
 
     ``whole`` is the size of a text's whole set in the range of its smallest shingle, and 0 in the others.
     """
@@ -54,7 +62,11 @@ def _pack(size: int, bits: int):
             owners = batch.column("owner").to_numpy()
             for part in slices(batch.column("text")):
                 values, rows = shingle_sets(part, size)
-                whole = np.where(np.append(True, rows[1:] != rows[:-1])[:len(rows)], np.bincount(rows, minlength=1)[rows], 0)
+                counts = np.bincount(rows, minlength=1)
+                place = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
+                whole = np.where(place == 0, counts[rows], 0)
+                smallest = place < (counts - least_common(counts, percent) + SURE)[rows]
+                values, rows, whole = values[smallest], rows[smallest], whole[smallest]
                 ranges = (values >> np.uint64(64 - bits)).astype(np.int32)
                 order = np.argsort(ranges, kind="stable")
                 values = (values[order] << np.uint64(bits) >> np.uint64(32)).astype(np.uint32).view(np.int32)
@@ -183,16 +195,17 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     source = in_small_batches(documents).select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     source = source.withColumn("owner", row_key("id", "text"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(4, math.ceil(math.log2(max(1, total / RANGE_BYTES))))
+    bits = max(RANGE_BITS, math.ceil(math.log2(max(1, total / RANGE_BYTES))))
     packed = source.select("owner", "text").mapInArrow(
-        _pack(size, bits), "range int, owners array<bigint>, sizes array<int>, whole array<int>, shingles array<int>")
+        _pack(size, percent, bits), "range int, owners array<bigint>, sizes array<int>, whole array<int>, shingles array<int>")
     counted = (packed.groupBy("range").applyInArrow(_count_shared, "owner bigint, whole int, shared int")
                .groupBy("owner").agg(F.max("whole").alias("size"), F.sum("whole").alias("whole"), F.sum("shared").alias("shared")))
     # Repeated rows share an owner, so both sums count each of them.
+    needed = F.expr(f"least({SURE}, ceil({percent} * size / 100.0))")
     rows = kept_table(
         source.select("id", "owner", F.xxhash64("text").alias("node")).join(counted, "owner", "left").select(
             "id", "owner", "node", F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("n_shingles"),
-            F.coalesce(F.expr(f"100 * shared >= {percent} * whole"), F.lit(False)).alias("candidate")), "shingle-counts")
+            F.coalesce(F.col("shared") * F.col("size") >= needed * F.col("whole"), F.lit(False)).alias("candidate")), "shingle-counts")
     candidates = rows.where("candidate").groupBy("node").agg(F.min("owner").alias("owner"))
     sets = kept_table(source.join(candidates, "owner").select("node", "text").mapInArrow(
         _sets(size), "node bigint, shingles array<bigint>").dropDuplicates(["node"]), "shingle-sets")
