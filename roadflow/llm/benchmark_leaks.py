@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from roadflow.llm.tables import in_small_batches, row_key
+from roadflow.llm.tables import in_small_batches, kept_table, row_key
 from roadflow.llm.texts import Words, mix, powers, slices, words
 
 RADIUS = 7
@@ -90,16 +90,18 @@ class Family:
 
 
 class Items:
-    """Benchmark items ready to be looked for."""
+    """Benchmark items ready to be looked for.
 
-    def __init__(self, ids: pa.Array, texts: pa.Array, size: int):
+    ``known`` has their shingles in ascending order, ``used`` how many of all ``count`` items have each.
+    """
+
+    def __init__(self, ids: pa.Array, texts: pa.Array, size: int, known: np.ndarray, used: np.ndarray, count: int):
         self.ids, self.size, self.words = ids, size, []
         for part in slices(texts):
             found = words(part)
             self.words += [found.hashes[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:])]
         self.shingles = [np.unique(runs(w, size)) if len(w) else np.zeros(0, np.uint64) for w in self.words]
-        self.known, used = np.unique(np.concatenate(self.shingles or [np.zeros(0, np.uint64)]), return_counts=True)
-        self.weights = np.append(np.log1p(len(self.words) / used), np.log1p(len(self.words)))
+        self.known, self.weights = known, np.append(np.log1p(count / used), np.log1p(count))
         windows: dict[tuple[int, int], list] = {}
         for item, own in enumerate(self.words):
             length = len(own)
@@ -147,6 +149,20 @@ class Items:
         return ((row, item, value) for (row, item), value in best.items())
 
 
+def _item_shingles(items: DataFrame, size: int) -> DataFrame:
+    """Distinct shingles of each item's text, one a row."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                found = words(part)
+                for a, b in zip(found.bounds[:-1], found.bounds[1:]):
+                    if a < b:
+                        yield pa.RecordBatch.from_arrays([pa.array(np.unique(runs(found.hashes[a:b], size)).view(np.int64))], ["shingle"])
+
+    return items.select("text").mapInArrow(emit, "shingle bigint")
+
+
 def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          item_column: str = "item_id", item_text_column: str = "text", size: int = 5,
                          least: float = 0.75) -> DataFrame:
@@ -158,12 +174,14 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
 
     Null and empty texts contain nothing and are contained in nothing; null ids are
     returned as they are. Items are looked for in groups of bounded size, each in
-    one pass over the documents, so the benchmark may be of any size.
+    one pass over the documents. A shingle weighs more the fewer of all items have it.
     """
     id_type, item_type = (df.schema[c].dataType.simpleString() for df, c in ((documents, id_column), (benchmark, item_column)))
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text")).where("text is not null")
     source = in_small_batches(documents).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    groups = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    count = items.count()
+    groups = max(1, -(-count // ITEMS_AT_ONCE))
+    usage = kept_table(_item_shingles(items, size).groupBy("shingle").agg(F.count("*").alias("used")), "item-shingles")
 
     def search(group: Items):
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +197,12 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column:
 
     result = None
     for number in range(groups):
-        table = items.where(F.pmod(row_key("item", "text"), F.lit(groups)) == number).toArrow().combine_chunks()
-        group = Items(*(pa.concat_arrays(table.column(c).chunks or [pa.array([], table.schema.field(c).type)]) for c in ("item", "text")), size)
+        own = items.where(F.pmod(row_key("item", "text"), F.lit(groups)) == number)
+        table, told = own.toArrow(), usage.join(_item_shingles(own, size).distinct(), "shingle").toArrow()
+        known, used = told.column("shingle").to_numpy().view(np.uint64), told.column("used").to_numpy()
+        order = np.argsort(known)
+        group = Items(*(pa.concat_arrays(table.column(c).chunks or [pa.array([], table.schema.field(c).type)]) for c in ("item", "text")),
+                      size, known[order], used[order], count)
         leaks = source.mapInArrow(search(group), f"id {id_type}, item {item_type}, similarity double")
         result = leaks if result is None else result.unionAll(leaks)
     return result.withColumnsRenamed({"id": id_column, "item": item_column})

@@ -32,12 +32,14 @@ AROUND = ("nav menu breadcrumb pagination header masthead footer aside sidebar w
           "cookie consent notice alert popup modal form search login signup subscribe newsletter share social comment comments reply respond").split()
 HOLDING = "article main content post entry story body-text".split()
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong "
-             "sub sup time tt u var wbr br".split())
+             "sub sup time tt u var wbr br math semantics annotation mfenced mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("script style template noscript iframe object svg canvas math head select textarea button".split())
+UNSEEN = set("script style template noscript iframe object svg canvas annotation head select textarea button".split())
 CLOSES_PARAGRAPH = set("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|textarea|title|noscript|iframe)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|$)"
-                   r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.I | re.S)
+# Inside a tag, quotes enclose a value only directly after an equals sign.
+ATTRIBUTES = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+"
+TOKEN = re.compile(rf"<!--.*?(?:-->|$)|<(script|style|template|textarea|title|noscript|iframe)\b{ATTRIBUTES}>.*?(?:</\1\s*>|$)"
+                   rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>|<[!?][^>]*>", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 PATH_BITS, WORD_BITS = 128, 32
 SAMPLE_PAGES = 256
@@ -157,10 +159,11 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column:
     empty text. Repeated rows and null ids are kept. A column ``text`` in the input is
     replaced, and an empty table gives an empty result.
     """
-    ids = pages.select(F.col(id_column).alias("sampled")).where("sampled is not null").distinct().orderBy(F.xxhash64("sampled"), "sampled").limit(SAMPLE_PAGES)
+    whole = pages.select(F.col(id_column).alias("id"), F.col(html_column).alias("page"))
+    ids = whole.select("id").where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PAGES)
     # At most SAMPLE_PAGES ids, so this side may be broadcast.
-    sample = pages.join(F.broadcast(ids), F.col(id_column) == F.col("sampled"), "left_semi").dropDuplicates([id_column]).orderBy(id_column)
-    network = train_labeller([row[0] or "" for row in sample.select(html_column).collect()])
+    sample = whole.join(F.broadcast(ids), "id", "left_semi").dropDuplicates(["id"]).orderBy("id")
+    network = train_labeller([row["page"] or "" for row in sample.collect()])
 
     @F.arrow_udf("string")
     def main_text(column: pa.Array) -> pa.Array:

@@ -57,11 +57,15 @@ def _search(nearest: int, centre: np.ndarray):
         queries, asked = vectors[is_query], ids[is_query]
         codes = one_bit_codes(candidates, centre)
         exact = candidates.astype(np.float64)
+        from_id, to_id = np.searchsorted(known, asked), np.searchsorted(known, asked, side="right")
         rows = []
         for start in range(0, len(queries), 256):
             part = queries[start:start + 256]
             middle, error = estimates(part, codes, centre)
-            own = known == asked[start:start + 256, None]
+            own = np.zeros((len(part), len(known)), bool)
+            for number in range(len(part)):  # the query's row is one of those with its id; its copies may be found
+                same = np.arange(from_id[start + number], to_id[start + number])
+                own[number, same[(candidates[same] == part[number]).all(1)][:1]] = True
             lowest = np.where(own, -np.inf, middle - error)
             limit = np.partition(lowest, -nearest, axis=1)[:, -nearest] if len(known) > nearest else np.full(len(part), -np.inf)
             possible = (middle + error >= limit[:, None]) & ~own
@@ -83,10 +87,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Callable[[Column], Column], id
     ``is_query`` tells from the id whether a vector is one of the queries. Nearest come first, ties go to the
     smaller id. Vectors that are null, zero, hold null or non-finite components or
     differ in length from most others take no part, nor do rows with a null id. Rows
-    that repeat an id are candidates of their own but never of a query with that id.
-    An empty table gives an empty result.
+    that repeat an id are candidates of their own, for a query with that id too. Only
+    the query's own row isn't, the smallest vector with its id. An empty table gives an
+    empty result.
     """
-    usable = (vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<float>").alias("vector"))
+    kind = "array<double>" if vectors.schema[vector_column].dataType.simpleString() == "array<double>" else "array<float>"
+    usable = (vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(kind).alias("vector"))
               .where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                      & F.exists("vector", lambda x: x != 0)))
     sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -94,13 +100,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Callable[[Column], Column], id
     usable = usable.where(F.size("vector") == size)
     means = usable.agg(*[F.avg(F.get("vector", F.lit(i))).alias(f"m{i}") for i in range(size)]).first()
     centre = np.array([m or 0.0 for m in means], np.float32)
-    queries = usable.where(is_query(F.col("id")))
+    queries = usable.where(is_query(F.col("id"))).groupBy("id").agg(F.min("vector").alias("vector"))
     query_blocks, blocks = -(-max(1, queries.count()) // QUERY_BLOCK), -(-max(1, count) // CANDIDATE_BLOCK)
     place = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = queries.select(place(query_blocks).alias("query_block"), every(blocks).alias("block"), "id", "vector", F.lit(True).alias("is_query"))
     stored = usable.select(every(query_blocks).alias("query_block"), place(blocks).alias("block"), "id", "vector", F.lit(False).alias("is_query"))
     found = asked.unionAll(stored).groupBy("query_block", "block").applyInArrow(
-        _search(nearest, centre), "query_id bigint, vec_id bigint, score double").distinct()
+        _search(nearest, centre), "query_id bigint, vec_id bigint, score double")
     return found.withColumn("rank", F.expr("row_number() over (partition by query_id order by score desc, vec_id)")).where(
         f"rank <= {nearest}").select("query_id", "rank", "vec_id", "score")

@@ -46,9 +46,12 @@ def test_edits_lengths_and_odd_rows(spark, monkeypatch):
     documents += [(7, " ".join(edited)), (None, None), (None, ""), (None, "x"), (None, " ".join(prose(300)))]
     df = spark.createDataFrame(documents, "doc_id long, text string")
     benchmark = spark.createDataFrame([(i, " ".join(x).upper()) for i, x in enumerate(items)] + [(50, None), (51, "")], "item_id long, text string")
+    similarities = []
     for at_once in (20_000, 3):
         monkeypatch.setattr(benchmark_leaks, "ITEMS_AT_ONCE", at_once)
         got = find_benchmark_leaks(df, benchmark).collect()
         assert sorted((r["doc_id"], r["item_id"]) for r in got) == sorted([(i, i) for i in range(9) for _ in range(5)] + [(7, 7)])
+        similarities.append(sorted(r["similarity"] for r in got))
+    assert similarities[0] == similarities[1] and min(similarities[0]) < 1  # groups of items share one weighting
     assert find_benchmark_leaks(df, benchmark.where("false")).count() == 0
     assert find_benchmark_leaks(df.where("false"), benchmark).count() == 0

@@ -78,6 +78,11 @@ def test_blocks_of_untidy_markup():
     assert blocks(page)[-1][1] == ("body", "x", "div", "main", "text")
 
 
+def test_quotes_and_formulas_stay_in_the_text():
+    page = """<p title=it's>Hello, it's me</p><p title="a>b" data-x='1>"2'>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></math> holds</p><p"""
+    assert [text for text, _ in blocks(page)] == ["Hello, it's me", "So x=2 holds", "<p"]
+
+
 def test_odd_rows(spark):
     article = "<html><body><nav><a>menu</a></nav><article><p>text</p></article></body></html>"
     df = spark.createDataFrame([(1, article, "u"), (1, article, "u"), (2, None, "u"), (None, "", None), (3, "plain", "u")], "page_id long, html string, text string")

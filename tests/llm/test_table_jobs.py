@@ -38,6 +38,15 @@ def test_odd_vectors_and_ties(spark):
     assert nearest_vectors(df.where("false"), lambda i: i % 20 == 0).count() == 0
 
 
+def test_repeated_rows_are_candidates_of_their_own(spark):
+    """A query's own row isn't, but a copy of it is."""
+    rows = [(20, [1.0, 0.0])] * 3 + [(7, [0.5, 1.0])] * 25 + [(i, [0.25, float(i)]) for i in range(100, 110)] + [(20, [3.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    got = [tuple(r) for r in nearest_vectors(df, lambda i: i == 20, nearest=30).orderBy("rank").collect()]
+    expected = [(20, 3.0), (20, 1.0), (20, 1.0)] + [(7, 0.5)] * 25 + [(100, 0.25), (101, 0.25)]
+    assert got == [(20, i + 1, vec_id, score) for i, (vec_id, score) in enumerate(expected)]
+
+
 def maximal(rows):
     logs = {}
     for conv, turn, role, text in rows:
