@@ -10,7 +10,9 @@ from roadflow.operators.links import fastest_links, least_used_links
 from roadflow.plans.common import with_decoded
 from roadflow.session import fresh_run_folder
 from roadflow.sources.tables import read_table
-from roadflow.streaming import dated
+from roadflow.sources.topic import TopicSource
+from roadflow.streaming import dated, totals
+from roadflow.streaming.service import position_stream
 
 # A night across the end of February.
 START, END = "2026-02-28 22:00:00", "2026-03-01 01:59:59"
@@ -39,6 +41,13 @@ def link_stats_range_snapshot(spark: SparkSession, folder: str, start_time: str
     return least.unionByName(fastest)
 
 
+def maintain_range_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the archive into totals by minute, hour and day, from which range questions are answered."""
+    root = fresh_run_folder(spark, "range-totals")
+    totals.start_totals(position_stream(spark, TopicSource.landed(folder, "position_archive")), root).awaitTermination()
+    return totals.read_totals(spark, root)
+
+
 def _of_archive(sql: str) -> str:
     return sql.replace("FROM position_log", "FROM position_archive")
 
@@ -60,3 +69,13 @@ LINK_STATS_RANGE_SNAPSHOT_SQL = _of_archive(with_decoded(
     FROM per_link WHERE peak = (SELECT MAX(peak) FROM per_link) GROUP BY peak""",
     stats=True,
 ))
+
+MAINTAIN_RANGE_TOTALS_SQL = _of_archive(with_decoded(
+    """, levels AS (SELECT unnest(['minute', 'hour', 'day']) AS level, unnest([16, 13, 10]) AS size)
+    SELECT level, "time"[:size] AS period, 'link' AS kind, link AS subject, CAST(SUM(num_vehicles) AS BIGINT) AS observations, MAX(avg_speed) AS value
+    FROM stats, levels WHERE "time" IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT level, "time"[:size], 'vehicle', name, COUNT(*), COALESCE(CAST(SUM(TRY_CAST(speed AS DECIMAL(18,9))) AS DOUBLE), 0.0)
+    FROM decoded, levels WHERE "time" IS NOT NULL GROUP BY level, "time"[:size], name""",
+    stats=True,
+))
