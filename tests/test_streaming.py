@@ -90,3 +90,12 @@ def test_replay_emits_one_tick_per_trigger(spark, scratch):
     assert landed == ["tick=0", "tick=1", "tick=2", "tick=3"]
     got = replay.read_replayed(spark, f"{scratch}/topic")
     assert got.count() == 9 and got.where(F.col("link").startswith("waiting")).count() == 0
+
+
+def test_windows_open_at_the_end_of_the_topic_are_there(spark, odd):
+    """A topic that comes in one piece has no late messages, so all windows equal those of a batch."""
+    from roadflow.plans import stream_jobs, topic_jobs
+
+    got, batch = stream_jobs.stream_windowed_link_stats(spark, odd), topic_jobs.link_window_stats(spark, odd)
+    rows = lambda df: sorted(map(str, df.select("link", "window_start", "observations", "mean_speed").collect()))
+    assert rows(got) == rows(batch)
