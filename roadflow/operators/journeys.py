@@ -53,3 +53,22 @@ def travel_time_reliability(journeys: DataFrame, free_flow: DataFrame, percent:
         F.try_divide(F.col("p95_seconds") - F.col("mean_seconds"), F.col("mean_seconds")).alias("buffer_index"),
         "free_flow_seconds", F.try_divide(F.col("p95_seconds"), F.col("free_flow_seconds")).alias("planning_time_index"),
     )
+
+
+def demand_entries(positions: DataFrame, road_links: DataFrame, start: str, slot_seconds: int = 30, platoon: int = 5) -> DataFrame:
+    """Demand as the simulator takes it, from the journeys that vehicles really began: start, dest, times, demand.
+
+    A journey begins at its earliest real time on a link that leaves its origin; whether it ends doesn't matter.
+    Each stands for ``platoon`` vehicles, and demand is vehicles a second within a slot. Journeys that began
+    before ``start`` are left out.
+    """
+    leaving = road_links.select("link", F.col("start_node").alias("origin"))
+    rows = positions.where(F.col("name").isNotNull() & F.col("destination").isNotNull() & is_exact_time("time"))
+    begun = rows.join(leaving, ["link", "origin"], "left_semi").groupBy(*JOURNEY).agg(F.min("time").alias("departure"))
+    after = wall_clock_seconds("departure") - wall_clock_seconds(F.lit(start))
+    slot = (F.floor(after / slot_seconds) * slot_seconds).cast("long")
+    counted = begun.where(after >= 0).groupBy("origin", "destination", slot.alias("slot")).agg(F.count("*").alias("journeys"))
+    return counted.select(
+        F.col("origin").alias("start"), F.col("destination").alias("dest"),
+        F.struct(F.col("slot").alias("start"), (F.col("slot") + slot_seconds).alias("end")).alias("times"),
+        (platoon * F.col("journeys") / slot_seconds).alias("demand"))

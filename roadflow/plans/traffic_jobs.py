@@ -17,6 +17,8 @@ from roadflow.operators.events import decode_events, position_events, sample_tic
 from roadflow.plans.common import DECODED_POSITIONS_SQL, DEFAULT_SIMULATION_START, decoded_log, with_decoded
 from roadflow.plans.network_jobs import free_flow_shortest_paths
 from roadflow.plans.trajectory_jobs import LINK_INFLOW_SQL
+from roadflow.schemas import OD_DEMAND_SCHEMA
+from roadflow.session import fresh_run_folder
 from roadflow.sources.tables import read_table
 
 
@@ -50,6 +52,14 @@ def signal_green_split(spark: SparkSession, folder: str) -> DataFrame:
     return signals.green_split(read_table(spark, folder, "road_nodes"), read_table(spark, folder, "road_links"), volumes)
 
 
+def demand_from_feed(spark: SparkSession, folder: str, start: str = DEFAULT_SIMULATION_START) -> DataFrame:
+    """Write demand entries for the next simulation run from the journeys in the feed, and list them by slot."""
+    target = fresh_run_folder(spark, "demand") + "/od_demand.parquet"
+    journeys.demand_entries(decoded_log(spark, folder, keep=()), read_table(spark, folder, "road_links"), start).write.parquet(target)
+    entries = spark.read.schema(OD_DEMAND_SCHEMA).parquet(target)
+    return entries.select("start", "dest", F.col("times.start").alias("slot_start"), F.col("times.end").alias("slot_end"), "demand")
+
+
 # The archived topic decoded like the current one, as ``archived_decoded``.
 _ARCHIVE_SQL = re.sub(r"\b(payload|parsed|obj|decoded)\b", r"archived_\1", DECODED_POSITIONS_SQL).replace("FROM position_log", "FROM position_archive")
 _REAL_TIME = r"""regexp_full_match("time", '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND try_strptime("time", '%Y-%m-%d %H:%M:%S') IS NOT NULL"""
@@ -84,6 +94,14 @@ SIMULATION_VS_FEED_SQL = with_decoded(
     SELECT link, hour, s, o, sv, ov, sqrt(2.0 * (s - o) * (s - o) / (s + o)) FROM per"""
 )
 
+DEMAND_FROM_FEED_SQL = with_decoded(
+    f""", begun AS (SELECT name, origin, destination, MIN(epoch(strptime("time", '%Y-%m-%d %H:%M:%S') - TIMESTAMP '{DEFAULT_SIMULATION_START}')) AS s
+      FROM decoded JOIN road_links ON decoded.link = road_links.link AND origin = start_node
+      WHERE name IS NOT NULL AND destination IS NOT NULL AND {_REAL_TIME} GROUP BY 1, 2, 3)
+    SELECT origin AS start, destination AS dest, CAST(FLOOR(s / 30) * 30 AS BIGINT) AS slot_start, CAST(FLOOR(s / 30) * 30 + 30 AS BIGINT) AS slot_end,
+      5 * COUNT(*) / 30 AS demand FROM begun WHERE s >= 0 GROUP BY 1, 2, 3, 4"""
+)
+
 SIGNAL_GREEN_SPLIT_SQL = f"""WITH inflow AS ({LINK_INFLOW_SQL}),
 volumes AS (SELECT link, SUM(vehicles) AS vehicles FROM inflow GROUP BY link),
 phases AS (SELECT node, unnest(range(len(signal))) AS phase, signal FROM road_nodes WHERE len(signal) >= 2),

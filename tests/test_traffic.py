@@ -80,6 +80,14 @@ def test_odd_journeys(spark):
     assert tuple(journeys.travel_time_reliability(trips, none).first()) == ("a", "b", 1, 0.0, 0, None, None, None)
 
 
+def test_demand_adds_up_to_the_journeys_begun(spark):
+    rows = [("v", "a", "b", "2026-03-02 06:00:59", "ab", 1.0), ("v", "a", "b", "2026-03-02 06:00:30", "ab", 1.0), ("w", "a", "b", "2026-03-02 06:00:31", "ab", 1.0),
+            ("x", "a", "b", "2026-03-02 05:59:59", "ab", 1.0), ("y", "b", "a", "2026-03-02 06:00:00", "ab", 1.0), ("z", "a", None, "2026-03-02 06:00:00", "ab", 1.0)]
+    roads = spark.createDataFrame([("ab", "a")], "link string, start_node string")
+    got = journeys.demand_entries(positions(spark, rows + rows), roads, "2026-03-02 06:00:00").collect()
+    assert [(r["start"], r["dest"], tuple(r["times"]), r["demand"] * 30) for r in got] == [("a", "b", (30, 60), 10.0)]
+
+
 def test_geh_treats_both_sides_alike(spark):
     one = positions(spark, [(n, "a", "b", "2026-03-02 07:00:00", "A", 1.0) for n in "uvw"] + [("u", "a", "b", "2026-03-02 08:00:00", "A", None)])
     other = positions(spark, [("u", "a", "b", "2026-03-02 07:10:00", "A", 2.0)] * 2 + [("z", "a", "b", "2026-03-02 08:00:00", "A", 1e13)])
