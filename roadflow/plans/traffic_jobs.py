@@ -12,13 +12,13 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators import congestion, journeys, signals, trajectories
+from roadflow.operators import congestion, departures, journeys, signals, trajectories
 from roadflow.operators.events import decode_events, position_events, sample_ticks
 from roadflow.plans.common import DECODED_POSITIONS_SQL, DEFAULT_SIMULATION_START, decoded_log, with_decoded
 from roadflow.plans.network_jobs import free_flow_shortest_paths
 from roadflow.plans.trajectory_jobs import LINK_INFLOW_SQL
 from roadflow.schemas import OD_DEMAND_SCHEMA
-from roadflow.session import fresh_run_folder
+from roadflow.session import fresh_run_folder, shared_work_root
 from roadflow.sources.tables import read_table
 
 
@@ -60,6 +60,14 @@ def demand_from_feed(spark: SparkSession, folder: str, start: str = DEFAULT_SIMU
     return entries.select("start", "dest", F.col("times.start").alias("slot_start"), F.col("times.end").alias("slot_end"), "demand")
 
 
+def fastest_paths_by_departure(spark: SparkSession, folder: str) -> DataFrame:
+    """The fastest way between all boundary nodes for every hour of departure, given how fast each link usually is then."""
+    shared_work_root(spark)
+    links = read_table(spark, folder, "road_links")
+    profiles = departures.speed_profiles(links, congestion.usual_speeds(_archive(spark, folder), links))
+    return departures.fastest_paths(read_table(spark, folder, "road_nodes"), profiles)
+
+
 # The archived topic decoded like the current one, as ``archived_decoded``.
 _ARCHIVE_SQL = re.sub(r"\b(payload|parsed|obj|decoded)\b", r"archived_\1", DECODED_POSITIONS_SQL).replace("FROM position_log", "FROM position_archive")
 _REAL_TIME = r"""regexp_full_match("time", '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND try_strptime("time", '%Y-%m-%d %H:%M:%S') IS NOT NULL"""
