@@ -1,4 +1,4 @@
-"""Range questions over the archived topic, answered from stored tables partitioned by date."""
+"""Jobs that store the archived topic: tables by date, totals for range questions, and one clean history."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators.events import decode_events
+from roadflow.operators import repairs
 from roadflow.operators.links import fastest_links, least_used_links
-from roadflow.plans.common import with_decoded
+from roadflow.plans.common import ARCHIVED_POSITIONS_SQL, with_decoded
 from roadflow.session import fresh_run_folder
 from roadflow.sources.tables import read_table
 from roadflow.sources.topic import TopicSource
@@ -48,6 +49,28 @@ def maintain_range_totals(spark: SparkSession, folder: str) -> DataFrame:
     return totals.read_totals(spark, root)
 
 
+def write_clean_history(messages: DataFrame, road_links: DataFrame, root: str) -> DataFrame:
+    """Write the tables ``history`` and ``unusable`` under the new folder ``root`` and return the history.
+
+    Messages are parsed once, into a table from which both are made.
+    """
+    spark = messages.sparkSession
+    repaired = repairs.repaired_messages(messages, road_links)
+    repaired.write.partitionBy("problem").parquet(f"{root}/messages")
+    stored = spark.read.schema(repaired.schema).parquet(f"{root}/messages")
+    is_usable = F.col("problem") == repairs.USABLE
+    stored.where(~is_usable).select(*repairs.PLACE, "problem", "value").write.parquet(f"{root}/unusable")
+    repairs.merged_copies(stored.where(is_usable)).write.parquet(f"{root}/history")
+    return spark.read.parquet(f"{root}/history")
+
+
+def clean_position_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean history from the archive and the current topic: repaired, without copies, unusable messages set aside."""
+    logs = [read_table(spark, folder, table).select(F.lit(log).alias("log"), "partition", "offset", "value")
+            for log, table in enumerate(("position_archive", "position_log"))]
+    return write_clean_history(logs[0].unionAll(logs[1]), read_table(spark, folder, "road_links"), fresh_run_folder(spark, "clean-history"))
+
+
 def _of_archive(sql: str) -> str:
     return sql.replace("FROM position_log", "FROM position_archive")
 
@@ -79,3 +102,25 @@ MAINTAIN_RANGE_TOTALS_SQL = _of_archive(with_decoded(
     FROM decoded, levels WHERE "time" IS NOT NULL GROUP BY level, "time"[:size], name""",
     stats=True,
 ))
+
+CLEAN_POSITION_HISTORY_SQL = with_decoded(
+    f""", {ARCHIVED_POSITIONS_SQL},
+    logs AS (SELECT 0 AS log, * FROM archived_decoded UNION ALL SELECT 1, * FROM decoded),
+    stamped AS (SELECT *, CASE WHEN regexp_full_match("time", '(\\d{{4}}-\\d\\d-\\d\\d|\\d\\d/\\d\\d/\\d{{4}})[ T]\\d\\d:\\d\\d:\\d\\d(\\.\\d+)?') THEN replace("time"[:19], 'T', ' ') END AS s FROM logs),
+    timed AS (SELECT *, COALESCE(
+        try_strptime(s, ['%Y-%m-%d %H:%M:%S', '%d/%m/%Y %H:%M:%S']),
+        try_strptime(CASE WHEN s[5:10] = '-02-29' THEN replace(s, '-02-29', '-02-28') WHEN s[:6] = '29/02/' THEN '28' || s[3:] END,
+                     ['%Y-%m-%d %H:%M:%S', '%d/%m/%Y %H:%M:%S']) + INTERVAL 1 DAY) AS t FROM stamped),
+    places AS (SELECT link FROM road_links UNION SELECT 'trip_end'),
+    placed AS (SELECT timed.* EXCLUDE (link), COALESCE(
+        (SELECT MIN(p.link) FROM places p WHERE p.link = trim(timed.link)),
+        (SELECT MIN(p.link) FROM places p WHERE lower(p.link) = lower(trim(timed.link)))) AS link FROM timed),
+    finite AS (SELECT log, "partition", "offset", name, strftime(t, '%Y-%m-%d %H:%M:%S') AS "time", origin, destination, link,
+        CASE WHEN isfinite("position") THEN "position" END AS "position", CASE WHEN isfinite(spacing) THEN spacing END AS spacing,
+        CASE WHEN isfinite(speed) THEN speed END AS speed
+      FROM placed WHERE name IS NOT NULL AND t IS NOT NULL AND link IS NOT NULL)
+    SELECT name, "time", origin, destination, link, "position", spacing, speed, COUNT(*) OVER (PARTITION BY name, "time") AS messages
+    FROM finite QUALIFY ROW_NUMBER() OVER (PARTITION BY name, "time" ORDER BY
+      (origin IS NULL)::INT + (destination IS NULL)::INT + ("position" IS NULL)::INT + (spacing IS NULL)::INT + (speed IS NULL)::INT,
+      log, "partition", "offset") = 1"""
+)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators.events import decode_events, on_road, position_events
@@ -71,6 +73,10 @@ decoded AS (
   FROM obj
 )"""
 
+# The archived topic decoded in the same way, as ``archived_decoded``.
+ARCHIVED_POSITIONS_SQL = re.sub(r"\b(payload|parsed|obj|decoded)\b", r"archived_\1", DECODED_POSITIONS_SQL).replace(
+    "FROM position_log", "FROM position_archive").strip()
+
 # Per-instant link statistics in DuckDB, as a common table expression ``stats``
 # following ``decoded``.
 LINK_STATS_SQL = """

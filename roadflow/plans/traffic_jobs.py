@@ -7,14 +7,12 @@ in DuckDB SQL over the raw tables.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators import congestion, departures, journeys, signals, trajectories
 from roadflow.operators.events import decode_events, position_events, sample_ticks
-from roadflow.plans.common import DECODED_POSITIONS_SQL, DEFAULT_SIMULATION_START, decoded_log, with_decoded
+from roadflow.plans.common import ARCHIVED_POSITIONS_SQL, DEFAULT_SIMULATION_START, decoded_log, with_decoded
 from roadflow.plans.network_jobs import free_flow_shortest_paths
 from roadflow.plans.trajectory_jobs import LINK_INFLOW_SQL
 from roadflow.schemas import OD_DEMAND_SCHEMA
@@ -68,8 +66,6 @@ def fastest_paths_by_departure(spark: SparkSession, folder: str) -> DataFrame:
     return departures.fastest_paths(read_table(spark, folder, "road_nodes"), profiles)
 
 
-# The archived topic decoded like the current one, as ``archived_decoded``.
-_ARCHIVE_SQL = re.sub(r"\b(payload|parsed|obj|decoded)\b", r"archived_\1", DECODED_POSITIONS_SQL).replace("FROM position_log", "FROM position_archive")
 _REAL_TIME = r"""regexp_full_match("time", '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') AND try_strptime("time", '%Y-%m-%d %H:%M:%S') IS NOT NULL"""
 
 
@@ -79,7 +75,7 @@ def _windows_sql(source: str) -> str:
 
 
 CONGESTION_INCIDENTS_SQL = with_decoded(
-    f""", {_ARCHIVE_SQL.strip()},
+    f""", {ARCHIVED_POSITIONS_SQL},
     usual AS (SELECT link, CAST(w AS TIME) AS tod, AVG(speed) AS usual FROM ({_windows_sql("archived_decoded")}) GROUP BY 1, 2),
     now AS (SELECT link, w, AVG(speed) AS mean, SUM(speed) AS total, COUNT(*) AS n FROM ({_windows_sql("decoded")}) GROUP BY 1, 2),
     slow AS (SELECT now.*, mean / usual AS ratio FROM now JOIN usual ON now.link = usual.link AND CAST(w AS TIME) = tod
