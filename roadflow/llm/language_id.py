@@ -129,24 +129,30 @@ def learn_languages(labelled: DataFrame, sample_texts: int = 300) -> ContextTree
 
 
 def identify_languages(documents: DataFrame, trees: ContextTrees | None, text_column: str = "text") -> DataFrame:
-    """The input columns and ``lang_pred`` (string) and ``score`` (double, 0 to 1); columns of these names are replaced.
+    """The input columns, ``lang_pred`` (string), ``score`` (double, 0 to 1) and ``bits_per_byte`` (double); columns of these names are replaced.
 
     The score is the winner's share of the chances that the trees give to the
     whole text. A null text, one without letters and every text when ``trees`` is
     None are ``und`` with score 0. Ties go to the language first in the alphabet.
+
+    ``bits_per_byte`` is the length of the winner's code, null for ``und``. The score only compares
+    the learnt languages with each other; a text in another one has a far longer code.
     """
     if trees is None:
-        return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "bits_per_byte": F.lit(None).cast("double")})
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,rate:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        bits = np.concatenate([trees.code_lengths(part) for part in slices(texts)] or [np.zeros((0, len(trees.languages)))])
+        parts = [(trees.code_lengths(part), np.diff(part.bounds)) for part in slices(texts)]
+        bits = np.concatenate([lengths for lengths, _ in parts] or [np.zeros((0, len(trees.languages)))])
+        rate = bits.min(1) / np.maximum(np.concatenate([sizes for _, sizes in parts] or [np.zeros(0)]), 1)
         best = bits.argmin(1)
         score = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-        return pa.StructArray.from_arrays([pa.array(np.array(trees.languages, object)[best], pa.string()), pa.array(score)], ["lang", "score"])
+        return pa.StructArray.from_arrays([pa.array(np.array(trees.languages, object)[best], pa.string()), pa.array(score), pa.array(rate)], ["lang", "score", "rate"])
 
     told = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
     guessed = in_small_batches(documents).select("*", F.struct(predict(F.col(text_column)).alias("guess"), told.alias("told")).alias("__language"))
     return guessed.withColumns({
         "lang_pred": F.when(F.col("__language.told"), F.col("__language.guess.lang")).otherwise(UNDETERMINED),
-        "score": F.when(F.col("__language.told"), F.col("__language.guess.score")).otherwise(0.0)}).drop("__language")
+        "score": F.when(F.col("__language.told"), F.col("__language.guess.score")).otherwise(0.0),
+        "bits_per_byte": F.when(F.col("__language.told"), F.col("__language.guess.rate"))}).drop("__language")

@@ -30,6 +30,7 @@ def test_odd_rows(spark):
         "doc_id long, text string, lang string, score int")
     got = identify_languages(df, learn_languages(df)).collect()
     assert [r["lang_pred"] for r in got] == ["en", "en", "fr", "und", "und", "und"]
+    assert [r["bits_per_byte"] is None for r in got] == [False] * 3 + [True] * 3
     assert learn_languages(df.where("false")) is None
     assert {r["lang_pred"] for r in identify_languages(df, None).collect()} == {"und"}
     assert identify_languages(df.where("false"), learn_languages(df)).count() == 0
