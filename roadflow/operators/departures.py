@@ -15,6 +15,8 @@ reaches the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,11 @@ def speed_profiles(road_links: DataFrame, usual: DataFrame, width: int = WINDOW_
         "speeds", covered.alias("covered"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def leaving_time(entered: Column | str, width: int = WINDOW_SECONDS) -> Column:
     """When a vehicle leaves a link of ``speed_profiles`` that it entered at ``entered``, in seconds since the first midnight."""
     entered = F.col(entered) if isinstance(entered, str) else entered
@@ -58,11 +65,11 @@ def leaving_time(entered: Column | str, width: int = WINDOW_SECONDS) -> Column:
     window = F.floor(today / width).cast("int")
     goal = F.get("covered", window) + F.get("speeds", window) * (today - window * width) + F.col("length")
     whole_day = F.element_at("covered", -1)
-    days = F.floor(goal / whole_day)
-    rest = F.greatest(goal - days * whole_day, F.lit(0.0))
-    # The last window whose start is not beyond the goal; the entry for the whole day starts none.
-    last = F.least(F.size(F.filter("covered", lambda distance: distance <= rest)), F.size("speeds")) - 1
-    return (day + days) * DAY_SECONDS + last * width + (rest - F.get("covered", last)) / F.get("speeds", last)
+    rest = lambda goal: F.greatest(goal - F.floor(goal / whole_day) * whole_day, F.lit(0.0))
+    # The last window whose start is not beyond the rest; the entry for the whole day starts none.
+    last = lambda rest: F.least(F.size(F.filter("covered", lambda distance: distance <= rest)), F.size("speeds")) - 1
+    return _once(goal, lambda goal: (day + F.floor(goal / whole_day)) * DAY_SECONDS + _once(rest(goal), lambda rest: _once(
+        last(rest), lambda last: last * width + (rest - F.get("covered", last)) / F.get("speeds", last))))
 
 
 def fastest_paths(road_nodes: DataFrame, profiles: DataFrame, departures: tuple[int, ...] = DEPARTURES, width: int = WINDOW_SECONDS) -> DataFrame:
