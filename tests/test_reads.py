@@ -18,6 +18,13 @@ def counted(df, column):
     return df.withColumn(column, F.udf(read, df.schema[column].dataType).asNondeterministic()(column)), reads
 
 
+def test_paths_read_their_edges_once(spark):
+    edges, reads = counted(spark.createDataFrame([(i, i + 1, 1) for i in range(5)], "src int, dst int, w int"), "w")
+    paths = network.shortest_paths(spark.createDataFrame([(0,)], "node int"), edges.withColumn("w", F.col("w").cast(network.COST_TYPE)))
+    assert {(r["node"], int(r["cost"])) for r in paths.collect()} == {(i, i) for i in range(6)}
+    assert reads.value <= 2 * 5  # a checkpoint counts its rows, then writes them
+
+
 def test_forecast_reads_its_windows_once(spark):
     rows = [("A", f"2026-03-02 08:{m:02d}:00", float(m)) for m in range(0, 60, 5)]
     windows, reads = counted(spark.createDataFrame(rows, "link string, window_start string, mean_speed double"), "mean_speed")
