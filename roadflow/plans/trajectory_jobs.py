@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.codec import decoded_columns
+from roadflow.functions.codec import decode_frame
 from roadflow.operators import events, links, models, trajectories
 from roadflow.operators.events import decode_text_events
 from roadflow.plans.common import DEFAULT_SIMULATION_START
@@ -326,8 +326,8 @@ def publish_positions(spark: SparkSession, folder: str, start: str = START, step
     target = fresh_run_folder(spark, "publish") + "/topic"
     publish(spark, _trajectory(spark, folder), start, step, path=target)
     landed = spark.read.parquet(target)
-    text = F.col("value").cast("string")
-    return landed.select(*decoded_columns(text, is_text=True), text.alias("value"))
+    messages = landed.select(F.col("value").cast("string"))
+    return decode_frame(messages, keep=("value",), is_text=True).select(*POSITION_FIELDS, "value")
 
 
 def replay_positions_stream(spark: SparkSession, folder: str, start: str = START, step: int = 5,

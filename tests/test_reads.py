@@ -30,3 +30,8 @@ def test_forecast_reads_its_windows_once(spark):
     windows, reads = counted(spark.createDataFrame(rows, "link string, window_start string, mean_speed double"), "mean_speed")
     assert models.link_speed_forecast(windows, "2026-03-02 08:30:00").count() == 6
     assert reads.value <= 2 * 12
+
+
+def test_published_messages_are_parsed_once(spark, sf001, capsys):
+    trajectory_jobs.publish_positions(spark, sf001).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
