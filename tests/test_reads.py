@@ -32,6 +32,13 @@ def test_forecast_reads_its_windows_once(spark):
     assert reads.value <= 2 * 12
 
 
+def test_clusters_read_their_profiles_once(spark):
+    rows = [(link, f"2026-03-02 {h:02d}:00:00", float(i * h + 1)) for i, link in enumerate("ABCD") for h in (7, 8, 9)]
+    hourly, reads = counted(spark.createDataFrame(rows, "link string, hour string, mean_speed double"), "mean_speed")
+    assert models.link_profile_clusters(hourly, k=2).count() == 4
+    assert reads.value <= 2 * 12
+
+
 def test_published_messages_are_parsed_once(spark, sf001, capsys):
     trajectory_jobs.publish_positions(spark, sf001).explain()
     assert capsys.readouterr().out.count("from_json(") == 1
