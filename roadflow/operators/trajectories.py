@@ -152,8 +152,10 @@ def link_visits(trajectory: DataFrame) -> DataFrame:
 
     Rows are deduplicated and null links dropped, then ordered by ``t`` per
     platoon. Status rows end runs (and give the exit instant) but are not visits.
+    Platoons are brought together before copies are dropped, so that no task looks for
+    copies in more than its share of the platoons.
     """
-    rows = distinct_rows(trajectory.where(F.col("link").isNotNull()))
+    rows = distinct_rows(trajectory.where(F.col("link").isNotNull()).repartition("name"))
     by_t = Window.partitionBy("name").orderBy("t")
     starts = rows.withColumn(
         "_new", F.coalesce(F.lag("link").over(by_t) != F.col("link"), F.lit(True)).cast("int")

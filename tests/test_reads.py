@@ -42,3 +42,8 @@ def test_clusters_read_their_profiles_once(spark):
 def test_published_messages_are_parsed_once(spark, sf001, capsys):
     trajectory_jobs.publish_positions(spark, sf001).explain()
     assert capsys.readouterr().out.count("from_json(") == 1
+
+
+def test_visits_bring_platoons_together_once(spark, capsys):
+    trajectories.link_visits(spark.createDataFrame([], TRAJECTORY_SCHEMA)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
