@@ -47,3 +47,10 @@ def test_published_messages_are_parsed_once(spark, sf001, capsys):
 def test_visits_bring_platoons_together_once(spark, capsys):
     trajectories.link_visits(spark.createDataFrame([], TRAJECTORY_SCHEMA)).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_no_ranges_read_no_positions(spark):
+    positions, reads = counted(spark.createDataFrame([("a", "1", "A", 1.0)], "name string, time string, link string, speed double"), "time")
+    none = spark.createDataFrame([], "request_id long, start_norm string, end_norm string")
+    assert leaders.possible_leaders(none, positions).count() == 0
+    assert reads.value == 0
