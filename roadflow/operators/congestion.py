@@ -25,9 +25,14 @@ def on_network(positions: DataFrame, road_links: DataFrame) -> DataFrame:
 
 
 def window_speeds(positions: DataFrame, road_links: DataFrame, width: int) -> DataFrame:
-    """Per link and window of a date: its start as text, and sums and number of the finite speeds."""
+    """Per link and window of a date: its start as text, and sums and number of the finite speeds.
+
+    Real times always have a window. Declared never null, it isn't worked out a second time for
+    every message to find nulls before a join.
+    """
     rows = finite_speed(on_network(positions, road_links))
-    return rows.groupBy("link", window_start_text("time", width).alias("window_start")).agg(*speed_parts())
+    start = F.coalesce(window_start_text("time", width), F.lit(""))
+    return rows.groupBy("link", start.alias("window_start")).agg(*speed_parts())
 
 
 def time_of_day(window_start: Column | str) -> Column:

@@ -108,3 +108,12 @@ def test_greens_add_up_to_the_cycle(spark):
 def test_links_where_nothing_moves_are_clustered_too(spark):
     hourly = spark.createDataFrame([("A", "2026-03-02 07:00:00", 0.0), ("B", "2026-03-02 07:00:00", 9.0)], "link string, hour string, mean_speed double")
     assert models.link_profile_clusters(hourly).count() == 2
+
+
+def test_no_filter_works_out_windows(spark):
+    """A filter on a window's text would put its long expression in front of every message."""
+    positions = spark.createDataFrame([("A", "2026-03-02 06:00:00", 1.0)], "link string, time string, speed double")
+    links = spark.createDataFrame([("A",)], "link string")
+    plan = congestion.slow_windows(positions, positions, links)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lpad" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "lpad" in line]
