@@ -9,7 +9,7 @@ read, from one row for each stay and day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,12 +29,28 @@ def sightings(positions: DataFrame, road_links: DataFrame) -> DataFrame:
     return usable.join(places, "link", "left_semi").select("name", "time", "link").distinct()
 
 
-def _runs(rows: DataFrame, keys: list[str], time: str, ticks: Column) -> DataFrame:
-    """Join rows that follow each other on one link: when the run began, and its ticks."""
-    order = Window.partitionBy(*keys).orderBy(time, "link")
-    begins = (~F.col("link").eqNullSafe(F.lag("link").over(order))).cast("long")
-    numbered = rows.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
-    return numbered.groupBy(*keys, "run", "link").agg(F.min(time).alias("enter_time"), ticks.alias("ticks")).drop("run")
+def _runs(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Join rows that follow each other on one link: when the run began, and its ticks.
+
+    The first row of each run stays. Its ticks are those counted up to the next run, less those before it.
+    Every step reads the rows in one order, so they are sorted once.
+    """
+    order = Window.partitionBy(*keys).orderBy("enter_time", "link")
+    upto = F.sum("ticks").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    every = F.sum("ticks").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    begins = ~F.col("link").eqNullSafe(F.lag("link").over(order))
+    first = rows.withColumns({"begins": begins, "before": upto - F.col("ticks"), "every": every}).where("begins")
+    ticks = F.coalesce(F.lead("before").over(order), F.col("every")) - F.col("before")
+    return first.select(*keys, "link", "enter_time", ticks.alias("ticks"))
+
+
+def _stays(seen: DataFrame) -> DataFrame:
+    """Stays of each vehicle and day from its sightings, of which copies count once."""
+    order = Window.partitionBy("name", "event_date").orderBy("enter_time", "link")
+    sighting = F.struct("enter_time", "link")
+    rows = seen.select("name", "event_date", F.col("time").alias("enter_time"), "link", F.lit(1).cast("long").alias("ticks"))
+    distinct = rows.withColumn("again", sighting.eqNullSafe(F.lag(sighting).over(order))).where("not again").drop("again")
+    return _runs(distinct, ["name", "event_date"])
 
 
 def update_visits(batch: DataFrame, road_links: DataFrame, root: str, batch_id: int) -> None:
@@ -49,8 +65,7 @@ def update_visits(batch: DataFrame, road_links: DataFrame, root: str, batch_id:
     touched = stored.where(F.col("batch_id") == batch_id).select("name", "event_date").distinct()
     # The join on the partition column lets Spark skip the files of all other dates.
     days = stored.where(F.col("batch_id") <= batch_id).join(touched, ["name", "event_date"], "left_semi")
-    distinct = days.select("name", "event_date", "time", "link").distinct()
-    _runs(distinct, ["name", "event_date"], "time", F.count("*")).write.mode("overwrite").parquet(f"{root}/stays/batch_id={batch_id}")
+    _stays(days).write.mode("overwrite").parquet(f"{root}/stays/batch_id={batch_id}")
 
 
 def start_visits(positions: DataFrame, road_links: DataFrame, root: str, trigger: str = "available_now") -> StreamingQuery:
@@ -69,7 +84,7 @@ def read_visits(spark: SparkSession, root: str) -> DataFrame:
     versions = spark.read.schema(STAYS).parquet(f"{root}/stays").where(F.col("batch_id").isin(batches)) if batches else spark.createDataFrame([], STAYS)
     newest = versions.groupBy("name", "event_date").agg(F.max("batch_id").alias("batch_id"))
     stays = versions.join(newest, ["name", "event_date", "batch_id"], "left_semi")
-    visits = _runs(stays, ["name"], "enter_time", F.sum("ticks"))
+    visits = _runs(stays, ["name"])
     exit_time = F.lead("enter_time").over(Window.partitionBy("name").orderBy("enter_time", "link"))
     return visits.withColumn("exit_time", exit_time).where(F.col("link") != TRIP_END).select(
         "name", "link", "enter_time", "exit_time", (wall_clock_seconds("exit_time") - wall_clock_seconds("enter_time")).alias("seconds"), "ticks")

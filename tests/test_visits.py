@@ -29,3 +29,10 @@ def test_links_at_the_same_instant_follow_each_other_by_name(spark, scratch):
     for batch_id, row in enumerate(rows):
         visits.update_visits(spark.createDataFrame([row], MESSAGE), links, scratch, batch_id)
     assert stored(spark, scratch) == [("v", "A", DAY[0], DAY[0], 0, 1), ("v", "A", DAY[1], None, None, 1), ("v", "B", DAY[0], DAY[1], 5, 1)]
+
+
+def test_sightings_are_sorted_once(spark, scratch):
+    links = spark.createDataFrame([("A",)], "link string")
+    visits.update_visits(spark.createDataFrame([("v", DAY[0], "A")], MESSAGE), links, scratch, 0)
+    plan = visits.read_visits(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
