@@ -2,6 +2,7 @@
 
 import os
 import time
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -99,3 +100,17 @@ def test_windows_open_at_the_end_of_the_topic_are_there(spark, odd):
     got, batch = stream_jobs.stream_windowed_link_stats(spark, odd), topic_jobs.link_window_stats(spark, odd)
     rows = lambda df: sorted(map(str, df.select("link", "window_start", "observations", "mean_speed").collect()))
     assert rows(got) == rows(batch)
+
+
+def test_merging_parts_sorts_and_joins_nothing(spark, scratch):
+    parts = "time string, link string, speed_sum decimal(38,18), speed_rest double, speed_count long, num_vehicles long"
+    batches = [[("t", "A", 3, None, 1, 1), (None, "A", None, None, 0, 2), ("t", "B", 5, 1e13, 2, 2)],
+               [("t", "A", 4, None, 1, 1), (None, "A", None, 2e13, 1, 1), ("t", "C", None, None, 0, 1)]]
+    frames = [spark.createDataFrame([(t, link, s and Decimal(s), *rest) for t, link, s, *rest in rows], parts) for rows in batches]
+    for batch_id, frame in enumerate(frames):
+        store.upsert(spark, scratch, frame, batch_id)
+    assert {tuple(r) for r in store.read_store(spark, scratch).collect()} == {
+        ("t", "A", 3.5, 2), (None, "A", 2e13, 3), ("t", "B", (5 + 1e13) / 2, 2), ("t", "C", None, 1)}
+    merged = store.merged_parts(store.current(store.read_versions(spark, scratch, below_batch=1)), frames[1])
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan and "Join" not in plan
