@@ -3,8 +3,12 @@
 import random
 import re
 
-from roadflow.llm.repeated_chunks import remove_repeated_chunks
+import numpy as np
+import pyarrow as pa
+
+from roadflow.llm.repeated_chunks import blocks, chunks, compared_chunks, core_hashes, remove_repeated_chunks, seed_hashes
 from roadflow.llm.repeated_lines import remove_repeated_lines
+from roadflow.llm.texts import Substrings, slices
 
 
 def lines_by_comparison(texts, min_bytes):
@@ -106,3 +110,28 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
         rows = remove(df).collect()
         assert len(rows) == 5 and remove(df.where("false")).count() == 0
     assert sorted(str(r["text"]) for r in remove_repeated_lines(df).collect()) == ["", "", "None", line, line]
+
+
+def test_only_windows_near_the_end_of_a_passage_are_compared():
+    pick = random.Random(6)
+    letters = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
+    passage = letters(400)
+    texts = [letters(300) + passage + letters(300) for _ in range(2)]
+    part = next(slices(pa.array(texts)))
+    first, last, seeds = chunks(part, 100)
+    hashes, rows = Substrings(part.data), part.owners(first)
+    seed, whole = seed_hashes(hashes, seeds), hashes.hashes(first, last + 100) | np.uint64(1)
+    owners, cores = blocks(first, last, seeds)
+    told = [{}, {}]
+    for values, held in ((seed, rows), (whole, rows), (core_hashes(hashes, cores, 100), rows[owners])):
+        found, at, times = np.unique(values, return_index=True, return_counts=True)
+        for value, row, n in zip(found.view(np.int64), held[at], times):
+            told[row][int(value)] = int(n)
+    lists = lambda values, kind: pa.array([[int(x) for x in values[rows == row]] for row in (0, 1)], pa.list_(kind))
+    shared = {name: lists(values - part.bounds[rows], pa.int32()) for name, values in (("first", first), ("last", last), ("seed", seeds))}
+    shared |= {"hash": pa.array([list(x) for x in told], pa.list_(pa.int64())), "times": pa.array([list(x.values()) for x in told], pa.list_(pa.int64()))}
+    spans, windows = compared_chunks(part, hashes, shared, 100)
+    near = np.concatenate([np.arange(start + 300 - 16, start + 600 + 16) for start in part.bounds[:-1]])
+    assert len(windows) and np.isin(windows, near).all()
+    decided = set(windows) | {x for a, b in spans for x in range(a, b - 99)}
+    assert set(range(part.bounds[1] + 300, part.bounds[1] + 601)) <= decided
