message_roundtrip_check: compare each position with its own message

Symptom: The check shuffles some 19 times the size of the export it reads.
Evidence: Over 28 MB of input, two full multiset differences wrote 533 MB to shuffles and encoded and decoded every position twice.
Fix: A position travels beside its message and is compared with what comes back. Only those that changed are counted as multisets, which gives the same number, since equal rows on both sides cancel out.
Effect: at 1 GB of input CPU 1790 -> 714 s, shuffle 6.54 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.32 GB, longest task 76 -> 64 s, peak JVM execution memory of a task 705 -> 0 MB; at 6 GB of input CPU 9392 -> 4108 s, shuffle 39.68 -> 0.00 GB, spill 23.91 -> 0.00 GB, read 7.13 -> 1.89 GB, longest task 132 -> 112 s, peak JVM execution memory of a task 1242 -> 0 MB; with hot keys, at 1 GB of input CPU 1822 -> 766 s, shuffle 6.44 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.35 GB, longest task 59 -> 68 s, peak JVM execution memory of a task 705 -> 0 MB.

@@ -23,9 +23,9 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "of
     return decode_frame(messages, "value", keep)
 
 
-def decode_text_events(lines: DataFrame, column: str = "value") -> DataFrame:
-    """Decode payload text (one JSON document per row), e.g. lines read from files."""
-    return decode_frame(lines, column, is_text=True)
+def decode_text_events(lines: DataFrame, column: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode payload text (one JSON document per row), e.g. lines read from files, after the kept columns."""
+    return decode_frame(lines, column, keep, is_text=True)
 
 
 def on_road(positions: DataFrame) -> DataFrame:

@@ -295,13 +295,23 @@ def trajectory_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 TRAJECTORY_CSV_ROUNDTRIP_SQL = "SELECT * FROM trajectory"
 
 
+def changed_in_transit(positions: DataFrame) -> DataFrame:
+    """Positions that encoding and decoding changes, as ``sent`` and ``back``."""
+    encoded = events.encode_events(positions).select(F.struct(*POSITION_FIELDS).alias("sent"), "value")
+    back = decode_text_events(encoded, keep=("sent",)).select("sent", F.struct(*POSITION_FIELDS).alias("back"))
+    return back.where(~F.col("sent").eqNullSafe(F.col("back")))
+
+
 def message_roundtrip_check(spark: SparkSession, folder: str, start: str = START) -> DataFrame:
-    """Encode the export's position events, decode them again, and count rows that differ."""
+    """Encode the export's position events, decode them again, and count rows that differ.
+
+    A position that comes back as it was is on both sides, so only the others are compared as a whole.
+    """
     positions = events.position_events(_trajectory(spark, folder), start)
-    back = decode_text_events(events.encode_events(positions))
-    mismatched = positions.exceptAll(back).union(back.exceptAll(positions))
+    sides = F.array(F.struct(F.lit(1).alias("surplus"), F.col("sent").alias("row")), F.struct(F.lit(-1).alias("surplus"), F.col("back").alias("row")))
+    per_row = changed_in_transit(positions).select(F.inline(sides)).groupBy("row").agg(F.abs(F.sum("surplus")).alias("surplus"))
     return positions.agg(F.count(F.lit(1)).alias("events")).select(
-        "events", mismatched.agg(F.count(F.lit(1))).scalar().alias("mismatched")
+        "events", per_row.agg(F.coalesce(F.sum("surplus"), F.lit(0))).scalar().alias("mismatched")
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from roadflow.functions.codec import decode_payload, encode_position
 from roadflow.operators.events import decode_events
 from roadflow.operators.messages import classify, inspect_messages
-from roadflow.schemas import POSITION_FIELDS
+from roadflow.plans.trajectory_jobs import message_roundtrip_check
+from roadflow.schemas import POSITION_FIELDS, TRAJECTORY_SCHEMA
 
 # Made-up payloads for the test, including deliberately broken ones.
 PAYLOADS = [
@@ -104,3 +105,15 @@ def test_each_payload_is_parsed_once(spark, sf001, job):
 
     plan = getattr(range_jobs, job)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1 and not [line for line in plan.splitlines() if "Filter" in line and "from_json(" in line]
+
+
+def test_round_trip_check_counts_what_comes_back_changed(spark, scratch):
+    # Made-up export: the bytes of one name are no text on purpose, so they come back as the replacement character.
+    rows = [(b"a", None, -0.0), (b"a", None, -0.0), (b"\xff", "L", 1.5), (b"\xff", "L", 1.5), ("�".encode(), "L", 1.5), (None, "L", math.nan)]
+    made = spark.createDataFrame(rows, "name binary, link string, v double").select(
+        F.col("name").cast("string"), F.lit(None).cast("double").alias("dn"), F.lit("1").alias("orig"), F.lit("2").alias("dest"),
+        F.lit(5).cast("bigint").alias("t"), "link", F.lit(0.0).alias("x"), F.lit(-1.0).alias("s"), "v")
+    made.select(*[F.col(f.name).cast(f.dataType) for f in TRAJECTORY_SCHEMA]).write.parquet(f"{scratch}/trajectory.parquet")
+    assert tuple(message_roundtrip_check(spark, scratch).first()) == (6, 4)
+    made.where("false").select(*[F.col(f.name).cast(f.dataType) for f in TRAJECTORY_SCHEMA]).write.mode("overwrite").parquet(f"{scratch}/trajectory.parquet")
+    assert tuple(message_roundtrip_check(spark, scratch).first()) == (0, 0)

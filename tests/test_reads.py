@@ -44,6 +44,11 @@ def test_published_messages_are_parsed_once(spark, sf001, capsys):
     assert capsys.readouterr().out.count("from_json(") == 1
 
 
+def test_round_trip_check_parses_messages_once(spark, sf001, capsys):
+    trajectory_jobs.message_roundtrip_check(spark, sf001).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
+
+
 def test_visits_bring_platoons_together_once(spark, capsys):
     trajectories.link_visits(spark.createDataFrame([], TRAJECTORY_SCHEMA)).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
