@@ -6,6 +6,7 @@ import re
 from roadflow.llm import near_duplicates
 from roadflow.llm.components import connected_components
 from roadflow.llm.near_duplicates import near_duplicate_groups
+from roadflow.llm.tables import kept_table
 
 
 def by_all_pairs(rows):
@@ -62,3 +63,29 @@ def test_components_of_a_chain_and_a_ring(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert dict(map(tuple, found)) == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100}
+
+
+def plans(monkeypatch, capsys):
+    """Plans of the tables that are kept on the way, by purpose."""
+    found = {}
+
+    def kept(df, purpose):
+        capsys.readouterr()
+        df.explain()
+        found[purpose] = capsys.readouterr().out
+        return kept_table(df, purpose)
+
+    monkeypatch.setattr(near_duplicates, "kept_table", kept)
+    return found
+
+
+def test_shingles_are_shuffled_once(spark, monkeypatch, capsys):
+    found = plans(monkeypatch, capsys)
+    rows = [(i, f"a b c d e f g h {i % 2}") for i in range(6)] + [(0, "a b c d e f g h 0")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).count() == 7
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found["first-shingles"].count("Exchange hashpartitioning(shingle#") == 1
