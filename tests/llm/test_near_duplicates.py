@@ -79,7 +79,7 @@ def plans(monkeypatch, capsys):
     return found
 
 
-def test_shingles_are_shuffled_once(spark, monkeypatch, capsys):
+def test_texts_and_shingles_are_shuffled_once(spark, monkeypatch, capsys):
     found = plans(monkeypatch, capsys)
     rows = [(i, f"a b c d e f g h {i % 2}") for i in range(6)] + [(0, "a b c d e f g h 0")]
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -88,4 +88,5 @@ def test_shingles_are_shuffled_once(spark, monkeypatch, capsys):
         assert near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).count() == 7
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found["shingle-sets"].count("Exchange hashpartitioning(node#") == 1  # for the choice of candidates
     assert found["first-shingles"].count("Exchange hashpartitioning(shingle#") == 1
